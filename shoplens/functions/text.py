@@ -69,3 +69,19 @@ def norm_label(c: str | Column, missing: str | None = None) -> Column:
     if missing is None:
         return F.when(v != "", v)
     return F.when(v.isNull() | (v == ""), F.lit(missing)).otherwise(v)
+
+
+# Reference SQL (DuckDB) fragments for the same text rules, used by the reference
+# queries that test the Spark plans.
+WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+NA_SQL = "(" + ", ".join(f"'{t}'" for t in NA_TOKENS) + ")"
+
+
+def missing_sql(x: str) -> str:
+    """SQL predicate: ``x`` is NULL, empty or a missing-value token."""
+    return f"({x} IS NULL OR {x} = '' OR {x} IN {NA_SQL})"
+
+
+def strip_sql(x: str) -> str:
+    """SQL expression: ``x`` without leading and trailing Unicode white space."""
+    return f"trim({x}, {WS_SQL})"

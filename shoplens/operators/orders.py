@@ -77,3 +77,22 @@ def period_start(day: str | Column, grain: str) -> Column:
 
 def month_start(day: str | Column = "day") -> Column:
     return period_start(day, "month")
+
+
+# Reference SQL (DuckDB) for the current order of every order_id and its day; shared by
+# the reference queries of order-based plans (a CTE list: cur, orders).
+CURRENT_ORDERS_SQL = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY order_id
+      ORDER BY updated_at DESC,
+        CASE status WHEN 'placed' THEN 1 WHEN 'shipped' THEN 2 WHEN 'delivered' THEN 3
+          WHEN 'cancelled' THEN 4 WHEN 'returned' THEN 5 ELSE 0 END DESC) AS rn
+    FROM order_feed)
+  WHERE rn = 1),
+orders AS (
+  SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS day
+  FROM cur)
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.metrics import rounded_ratio
-from ..functions.text import norm_label
-from ..operators.orders import orders_with_day
+from ..functions.text import norm_label, strip_sql
+from ..operators.orders import CURRENT_ORDERS_SQL, orders_with_day
 
 
 def kpi_columns(clicks="clicks", impressions="impressions", conversions="conversions", revenue="revenue",
@@ -97,3 +97,41 @@ def campaign_window_orders(campaigns: DataFrame, feed: DataFrame) -> DataFrame:
             F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the campaign questions.
+def _ratio_sql(num: str, den: str, factor: int = 1) -> str:
+    n = f"CAST({num} AS DECIMAL(30, 8))" + (f" * {factor}" if factor != 1 else "")
+    return f"CAST(CASE WHEN {den} <> 0 THEN round({n} / CAST({den} AS DECIMAL(30, 8)), 2) END AS DOUBLE)"
+
+
+_KPI_SQL = (
+    f"{_ratio_sql('clicks', 'impressions', 100)} AS ctr, "
+    f"{_ratio_sql('conversions', 'clicks', 100)} AS conversion_rate, "
+    f"{_ratio_sql('revenue', 'spend')} AS roas, {_ratio_sql('spend', 'conversions')} AS cpa"
+)
+
+CAMPAIGN_KPIS_SQL = f"SELECT campaign_id, {_KPI_SQL} FROM marketing_campaigns"
+
+CAMPAIGN_KPIS_BY_CHANNEL_SQL = f"""
+WITH c AS (
+  SELECT * REPLACE (CASE WHEN lower({strip_sql('channel')}) <> '' THEN lower({strip_sql('channel')}) END AS channel)
+  FROM marketing_campaigns),
+g AS (
+  SELECT CASE grouping(channel, campaign_type) WHEN 0 THEN 'type' WHEN 1 THEN 'channel' ELSE 'all' END AS level,
+    channel, campaign_type, count(*) AS campaigns, sum(budget)::BIGINT AS budget, sum(spend) AS spend,
+    sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+    sum(conversions)::BIGINT AS conversions, sum(revenue) AS revenue
+  FROM c GROUP BY ROLLUP (channel, campaign_type))
+SELECT *, {_KPI_SQL} FROM g
+"""
+
+CAMPAIGN_WINDOW_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT c.campaign_id, count(o.order_id) AS orders, coalesce(sum(o.total_amount), 0) AS revenue
+FROM marketing_campaigns c
+LEFT JOIN orders o
+  ON o.day BETWEEN c.start_date AND c.end_date
+ AND lower({strip_sql('o.traffic_source')}) = lower({strip_sql('c.channel')})
+GROUP BY c.campaign_id
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.contact import email_valid, normalize_email, standard_phone
 from ..functions.dates import parse_date_any
-from ..functions.text import is_blank
-from ..operators.orders import orders_with_day
+from ..functions.text import is_blank, strip_sql
+from ..operators.orders import CURRENT_ORDERS_SQL, orders_with_day
 from ..operators.ranking import first_per_key, number_rows
 
 SENTINEL_AGES = [-1, 0, 150, 999]
@@ -128,3 +128,96 @@ def inactive_customers(customers: DataFrame, feed: DataFrame, cutoff: str = "202
     return joined.where(
         F.col("last_order_day").isNull() | (F.col("last_order_day") < F.lit(cutoff).cast("date"))
     )
+
+
+_W = "WITH " + CURRENT_ORDERS_SQL
+
+# Reference SQL (DuckDB) for the customer questions.
+CUSTOMER_ORDER_SUMMARY_SQL = _W + """
+SELECT customer_id, count(*) AS total_orders, coalesce(sum(total_amount), 0) AS total_spent,
+  avg(total_amount) AS avg_order_value, min(day) AS first_order_day, max(day) AS last_order_day
+FROM orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_SUMMARY_RECONCILIATION_SQL = _W + """
+SELECT * FROM (
+  SELECT c.customer_id, c.total_orders AS stored_orders,
+    (SELECT count(*) FROM orders o WHERE o.customer_id = c.customer_id) AS computed_orders,
+    c.total_spent AS stored_spent,
+    coalesce((SELECT sum(total_amount) FROM orders o WHERE o.customer_id = c.customer_id), 0) AS computed_spent
+  FROM customers c)
+WHERE stored_orders <> computed_orders OR abs(stored_spent - computed_spent) > 0.01
+"""
+
+INACTIVE_CUSTOMERS_SQL = _W + """
+SELECT c.customer_id, (SELECT max(day) FROM orders o WHERE o.customer_id = c.customer_id) AS last_order_day
+FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.customer_id = c.customer_id AND o.day >= DATE '2024-07-01')
+"""
+
+DEDUP_CUSTOMERS_BY_EMAIL_SQL = """
+SELECT * EXCLUDE (rn), row_number() OVER (ORDER BY customer_id) AS position FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY lower(email) ORDER BY total_orders DESC NULLS LAST, customer_id) AS rn
+  FROM customers)
+WHERE rn = 1
+"""
+
+_DATE_SQL = """coalesce(
+  CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+    THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+    THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END,
+  CASE WHEN regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
+    THEN CAST(try_strptime({c}, '%Y/%m/%d') AS DATE) END)"""
+
+PARSE_SIGNUP_DATES_SQL = f"""
+SELECT customer_id, {_DATE_SQL.format(c="signup_date")} AS signup_date,
+  {_DATE_SQL.format(c="last_order_date")} AS last_order_date
+FROM customers
+"""
+
+_PHONE_DIGITS_SQL = "regexp_replace(regexp_replace(phone, '[xX].*$', ''), '[^0-9]', '', 'g')"
+_PHONE_SQL = f"""(SELECT CASE WHEN length(n) = 10 THEN '+91' || n END FROM (
+  SELECT CASE WHEN length(d) = 12 AND starts_with(d, '91') THEN substr(d, 3)
+              WHEN length(d) = 11 AND starts_with(d, '0') THEN substr(d, 2) ELSE d END AS n
+  FROM (SELECT {_PHONE_DIGITS_SQL} AS d)))"""
+
+STANDARDIZE_PHONES_SQL = f"SELECT customer_id, {_PHONE_SQL} AS phone FROM customers"
+
+_EMAIL_NORM_SQL = f"lower({strip_sql('email')})"
+
+NORMALIZE_EMAILS_SQL = f"""
+SELECT customer_id, e AS email_normalized,
+  CASE WHEN e IS NULL OR e = '' THEN NULL
+       ELSE regexp_full_match(e, '[^@\\s]+@[^@.\\s]+(\\.[^@.\\s]+)+') END AS email_valid
+FROM (SELECT customer_id, {_EMAIL_NORM_SQL} AS e FROM customers)
+"""
+
+NULL_SENTINEL_AGES_SQL = """
+SELECT customer_id, CASE WHEN age IN (-1, 0, 150, 999) THEN NULL ELSE age END AS age FROM customers
+"""
+
+IMPUTE_MISSING_GENDER_SQL = f"""
+SELECT customer_id, CASE WHEN gender IS NULL OR {strip_sql('gender')} = '' THEN 'Unknown' ELSE gender END
+  AS gender
+FROM customers
+"""
+
+CLEAN_CUSTOMERS_TABLE_SQL = f"""
+WITH d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY lower(email) ORDER BY total_orders DESC NULLS LAST, customer_id) AS rn
+    FROM customers)
+  WHERE rn = 1),
+n AS (SELECT *, {_EMAIL_NORM_SQL} AS e FROM d)
+SELECT customer_id, first_name, last_name, e AS email, {_PHONE_SQL} AS phone,
+  CASE WHEN gender IS NULL OR {strip_sql('gender')} = '' THEN 'Unknown' ELSE gender END AS gender,
+  CASE WHEN age IN (-1, 0, 150, 999) THEN NULL ELSE age END AS age, country, city,
+  {_DATE_SQL.format(c="signup_date")} AS signup_date, signup_source, segment, total_orders, total_spent,
+  avg_order_value, {_DATE_SQL.format(c="last_order_date")} AS last_order_date, is_subscribed,
+  CASE WHEN e IS NULL OR e = '' THEN NULL
+       ELSE regexp_full_match(e, '[^@\\s]+@[^@.\\s]+(\\.[^@.\\s]+)+') END AS email_valid
+FROM n
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.contact import normalize_email, standard_phone
+from ..functions.text import strip_sql
 from ..operators.components import connected_components
+from .customers import _PHONE_SQL
 
 
 def identity_keys(customers: DataFrame, country_code: str = "91") -> DataFrame:
@@ -31,3 +33,23 @@ def resolve_customer_identities(customers: DataFrame, country_code: str = "91")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+
+
+# Reference SQL (DuckDB): clusters by recursive reachability over shared keys.
+CUSTOMER_IDENTITY_RESOLUTION_SQL = f"""
+WITH RECURSIVE k AS (
+  SELECT customer_id, 'email:' || e AS key FROM (
+    SELECT customer_id, lower({strip_sql('email')}) AS e FROM customers)
+  WHERE e <> '' AND contains(e, '@')
+  UNION ALL
+  SELECT customer_id, 'phone:' || p FROM (
+    SELECT customer_id, {_PHONE_SQL} AS p FROM customers)
+  WHERE p IS NOT NULL),
+edges AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM k a JOIN k b USING (key)),
+reach(node, other) AS (
+  SELECT customer_id, customer_id FROM customers
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other),
+cl AS (SELECT node AS customer_id, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM cl
+"""

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.contact import decimal_value
 from ..functions.dates import ymd_date
-from ..functions.text import has_text, is_missing, norm_label, null_if_missing, strip_ws
+from ..functions.text import has_text, is_missing, missing_sql, norm_label, null_if_missing, strip_sql, strip_ws
 from ..operators.ranking import first_per_key
 
 # The 13 text columns of a lead file, in file order.
@@ -195,13 +195,121 @@ def drop_reasons(df: DataFrame) -> DataFrame:
 
 
 def lead_quality_by_source(df: DataFrame) -> DataFrame:
-    """Per lead source: input rows, rows each step removed, and survivors."""
+    """Per lead source: input rows, rows each step removed, and survivors.
+
+    A row dropped before deduplication takes all its copies with it; a row that
+    wins its email group counts once for its fate (bad_date or kept) and its
+    extra copies count as duplicates.
+    """
     r = drop_reasons(df).withColumn("lead_source", lead_source_label("lead_source"))
+    weight = F.when(F.col("extra_duplicates").isNotNull() & F.col("winner").isNotNull(), F.lit(1)).otherwise(
+        F.col("copies")
+    )
+    r = r.withColumn("weight", weight)
     counts = []
     for step in STEPS:
-        n = F.sum(F.when(F.col("reason") == step, F.col("copies")).otherwise(0))
+        n = F.sum(F.when(F.col("reason") == step, F.col("weight")).otherwise(0))
         if step == "duplicate_email":
             n = n + F.sum("extra_duplicates")
         counts.append(n.cast("long").alias(step))
-    kept = F.sum(F.when(F.col("reason").isNull(), F.lit(1)).otherwise(0)).cast("long").alias("kept")
+    kept = F.sum(F.when(F.col("reason").isNull(), F.col("weight")).otherwise(0)).cast("long").alias("kept")
     return r.groupBy("lead_source").agg(F.sum("copies").cast("long").alias("leads"), *counts, kept)
+
+
+# Reference SQL (DuckDB) for the lead questions.
+_NUM_SQL = r"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST({c} AS DOUBLE) END"
+_YMD_SQL = (
+    "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+    "AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
+)
+_TEXT_NULLED = ", ".join(f"CASE WHEN {missing_sql(c)} THEN NULL ELSE {c} END AS {c}" for c in LEAD_COLUMNS)
+_HAS_TEXT = "(NOT {m} AND " + strip_sql("{c}") + " <> '')"
+
+
+def _has_text_sql(c: str) -> str:
+    return _HAS_TEXT.format(m=missing_sql(c), c=c)
+
+
+DROP_BLANK_NAMES_SQL = f"SELECT * FROM leads WHERE {_has_text_sql('full_name')}"
+
+STRIP_WHITESPACE_SQL = f"""
+SELECT * REPLACE ({strip_sql('full_name')} AS full_name, {strip_sql('location')} AS location) FROM leads
+"""
+
+COERCE_AGE_SQL = f"SELECT * REPLACE ({_NUM_SQL.format(c='age')} AS age) FROM leads"
+
+FILTER_AGE_RANGE_SQL = f"""
+SELECT * FROM (SELECT * REPLACE ({_NUM_SQL.format(c='age')} AS age) FROM leads)
+WHERE age IS NULL OR age BETWEEN 0 AND 120
+"""
+
+FILTER_VALID_EMAIL_SQL = f"""
+SELECT * FROM leads WHERE NOT ({_has_text_sql('email_address')} AND NOT contains(email_address, '@'))
+"""
+
+FILTER_VALID_JOIN_DATE_SQL = f"SELECT * FROM leads WHERE {_YMD_SQL.format(c='date_joined')}"
+
+DEDUP_LEADS_KEEP_FIRST_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY CASE WHEN {missing_sql('email_address')} THEN NULL ELSE email_address END
+    ORDER BY received_at, source_file, line_no) AS rn
+  FROM leads)
+WHERE rn = 1
+"""
+
+# The cleaning steps in their order, as a CTE list ending in ``cleaned``.
+CLEANED_LEADS_CTE_SQL = f"""
+t AS (SELECT source_file, line_no, received_at, {_TEXT_NULLED} FROM leads),
+s1 AS (SELECT * FROM t WHERE full_name IS NOT NULL AND {strip_sql('full_name')} <> ''),
+s2 AS (SELECT * REPLACE ({strip_sql('full_name')} AS full_name, {strip_sql('location')} AS location,
+                         {_NUM_SQL.format(c='age')} AS age) FROM s1),
+s3 AS (SELECT * FROM s2 WHERE age IS NULL OR age BETWEEN 0 AND 120),
+s4 AS (SELECT * FROM s3
+       WHERE NOT (email_address IS NOT NULL AND {strip_sql('email_address')} <> ''
+                  AND NOT contains(email_address, '@'))),
+s5 AS (SELECT * EXCLUDE (rn) FROM (
+         SELECT *, row_number() OVER (PARTITION BY email_address
+                                      ORDER BY received_at, source_file, line_no) AS rn FROM s4)
+       WHERE rn = 1),
+cleaned AS (SELECT * EXCLUDE (received_at) FROM s5 WHERE {_YMD_SQL.format(c='date_joined')})
+"""
+
+CLEAN_LEADS_FILE_SQL = "WITH " + CLEANED_LEADS_CTE_SQL + "SELECT * FROM cleaned"
+
+LEADS_CLEANING_REPORT_SQL = (
+    "WITH " + CLEANED_LEADS_CTE_SQL
+    + "SELECT (SELECT count(*) FROM leads) AS rows_before, (SELECT count(*) FROM cleaned) AS rows_after"
+)
+
+LEAD_QUALITY_BY_SOURCE_SQL = f"""
+WITH t AS (
+  SELECT source_file, line_no, received_at, {_TEXT_NULLED},
+    row_number() OVER (ORDER BY received_at, source_file, line_no) AS rid
+  FROM leads),
+e AS (
+  SELECT *, CASE
+    WHEN full_name IS NULL OR {strip_sql('full_name')} = '' THEN 'blank_name'
+    WHEN {_NUM_SQL.format(c='age')} < 0 OR {_NUM_SQL.format(c='age')} > 120 THEN 'bad_age'
+    WHEN email_address IS NOT NULL AND {strip_sql('email_address')} <> ''
+         AND NOT contains(email_address, '@') THEN 'bad_email' END AS early
+  FROM t),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY email_address ORDER BY received_at, source_file, line_no, rid) AS rn
+  FROM e WHERE early IS NULL),
+r AS (
+  SELECT lead_source, early AS reason FROM e WHERE early IS NOT NULL
+  UNION ALL
+  SELECT lead_source, CASE WHEN rn > 1 THEN 'duplicate_email'
+                           WHEN NOT {_YMD_SQL.format(c='date_joined')} THEN 'bad_date' END FROM d)
+SELECT CASE WHEN lead_source IS NULL OR {strip_sql('lead_source')} = '' THEN 'unknown'
+            ELSE lower({strip_sql('lead_source')}) END AS src,
+  count(*) AS leads,
+  count(*) FILTER (WHERE reason = 'blank_name') AS blank_name,
+  count(*) FILTER (WHERE reason = 'bad_age') AS bad_age,
+  count(*) FILTER (WHERE reason = 'bad_email') AS bad_email,
+  count(*) FILTER (WHERE reason = 'duplicate_email') AS duplicate_email,
+  count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+  count(*) FILTER (WHERE reason IS NULL) AS kept
+FROM r GROUP BY src
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
 from ..functions.metrics import percent
-from ..functions.text import WS_CLASS, is_blank, strip_ws
+from ..functions.text import WS_CLASS, WS_SQL, is_blank, strip_sql, strip_ws
 
 MEASURE_COLUMNS = ["age", "total_orders", "total_spent", "avg_order_value"]
 SUSPECT_AGES = [-1, 0, 150, 999]
@@ -121,19 +121,20 @@ def profile_suspect_ages(df: DataFrame, values: list[int] = SUSPECT_AGES, col: s
     return df.agg(*aggs).selectExpr(f"stack({len(values)}, {stack}) AS (value, rows)")
 
 
-# Profiling conditions: name and predicate over the customer table.
-SHARE_CONDITIONS = {
-    "zero_orders": F.col("total_orders") == 0,
-    "zero_spent": F.col("total_spent") == 0,
-    "zero_avg_order_value": F.col("avg_order_value") == 0,
-    "negative_age": F.col("age") < 0,
-    "age_25_to_45": F.col("age").between(25, 45),
-}
+def share_conditions() -> dict[str, Column]:
+    """Profiling conditions over the customer table: name and predicate."""
+    return {
+        "zero_orders": F.col("total_orders") == 0,
+        "zero_spent": F.col("total_spent") == 0,
+        "zero_avg_order_value": F.col("avg_order_value") == 0,
+        "negative_age": F.col("age") < 0,
+        "age_25_to_45": F.col("age").between(25, 45),
+    }
 
 
 def profile_shares(df: DataFrame, conditions: dict[str, Column] | None = None) -> DataFrame:
     """Per condition: rows meeting it (NULL meets nothing) and their percentage."""
-    conditions = conditions or SHARE_CONDITIONS
+    conditions = conditions or share_conditions()
     total = F.count(F.lit(1))
     rows = {name: [F.count_if(p).cast("long"), percent(F.count_if(p), total)] for name, p in conditions.items()}
     return _agg_stack(df, "condition", rows, ["rows", "pct"])
@@ -275,3 +276,162 @@ def purchaser_segments(df: DataFrame) -> DataFrame:
         ],
     }
     return _agg_stack(df, "segment", rows, ["customers", "pct", "total_spent"])
+
+
+# Reference SQL (DuckDB) for the customer profile.
+_CUSTOMER_COLUMNS = [
+    ("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"), ("email", "string"),
+    ("phone", "string"), ("gender", "string"), ("age", "bigint"), ("country", "string"), ("city", "string"),
+    ("signup_date", "string"), ("signup_source", "string"), ("segment", "string"), ("total_orders", "bigint"),
+    ("total_spent", "double"), ("avg_order_value", "double"), ("last_order_date", "string"),
+    ("is_subscribed", "boolean"),
+]
+_TEXT = [c for c, t in _CUSTOMER_COLUMNS if t == "string"]
+
+
+def _pct_sql(part: str) -> str:
+    return f"CAST(round(CAST(100 * {part} AS DECIMAL(30, 8)) / CAST(count(*) AS DECIMAL(30, 8)), 2) AS DOUBLE)"
+
+
+PROFILE_OVERVIEW_SQL = """
+SELECT count(*) AS rows, 17 AS columns, 5 AS numeric_columns, 1 AS boolean_columns, 11 AS text_columns,
+  0 AS other_columns
+FROM customers
+"""
+
+PROFILE_SIZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS non_null, "
+    + (f"coalesce(sum(octet_length(encode({c}))), 0)" if t == "string" else f"count({c}) * {1 if t == 'boolean' else 8}")
+    + " AS bytes FROM customers"
+    for c, t in _CUSTOMER_COLUMNS
+)
+
+PROFILE_DUPLICATES_SQL = """
+SELECT 'customers.customer_id' AS key_columns, count(*) FILTER (WHERE n > 1) AS duplicated_keys,
+  coalesce(sum(n), 0) - count(*) AS surplus_rows
+FROM (SELECT customer_id, count(*) AS n FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+UNION ALL
+SELECT 'customers.email', count(*) FILTER (WHERE n > 1), coalesce(sum(n), 0) - count(*)
+FROM (SELECT email, count(*) AS n FROM customers WHERE email IS NOT NULL GROUP BY email)
+UNION ALL
+SELECT 'order_items.order_id,line_no', count(*) FILTER (WHERE n > 1), coalesce(sum(n), 0) - count(*)
+FROM (SELECT order_id, line_no, count(*) AS n FROM order_items
+      WHERE order_id IS NOT NULL AND line_no IS NOT NULL GROUP BY order_id, line_no)
+"""
+
+PROFILE_MISSING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {c} = ''" if t == "string" else "")
+    + ") AS missing, "
+    + _pct_sql(f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR {c} = ''" if t == "string" else "") + ")")
+    + " AS pct FROM customers"
+    for c, t in _CUSTOMER_COLUMNS
+)
+
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}::DOUBLE) AS mean, min({c})::DOUBLE AS min, "
+    f"max({c})::DOUBLE AS max FROM customers"
+    for c in MEASURE_COLUMNS
+)
+
+PROFILE_SUSPECT_AGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT {v}::BIGINT AS value, count(*) FILTER (WHERE age = {v}) AS rows FROM customers" for v in SUSPECT_AGES
+)
+
+_SHARE_SQL = {
+    "zero_orders": "total_orders = 0",
+    "zero_spent": "total_spent = 0",
+    "zero_avg_order_value": "avg_order_value = 0",
+    "negative_age": "age < 0",
+    "age_25_to_45": "age BETWEEN 25 AND 45",
+}
+
+PROFILE_SHARES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS condition, count(*) FILTER (WHERE {p}) AS rows, "
+    f"{_pct_sql(f'count(*) FILTER (WHERE {p})')} AS pct FROM customers"
+    for n, p in _SHARE_SQL.items()
+)
+
+PROFILE_SKEW_SQL = "SELECT \"column\", s AS skewness, CASE WHEN s > 0 THEN 'right' WHEN s < 0 THEN 'left' ELSE 'none' END AS direction, CASE WHEN abs(s) >= 1 THEN 'strong' WHEN abs(s) >= 0.5 THEN 'moderate' ELSE 'weak' END AS strength FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CASE WHEN var_pop({c}::DOUBLE) > 0 THEN "
+    f"avg(power({c}::DOUBLE - m, 3)) / power(avg(power({c}::DOUBLE - m, 2)), 1.5) END AS s "
+    f"FROM customers, (SELECT avg({c}::DOUBLE) AS m FROM customers)"
+    for c in MEASURE_COLUMNS
+) + ")"
+
+PROFILE_EXTREMES_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", 'high' AS \"end\", row_number() OVER (ORDER BY v DESC) AS rank, v AS value, n AS rows "
+    f"FROM (SELECT {c}::DOUBLE AS v, count(*) AS n FROM customers WHERE {c} IS NOT NULL GROUP BY 1) "
+    f"UNION ALL "
+    f"SELECT '{c}', 'low', row_number() OVER (ORDER BY v ASC), v, n "
+    f"FROM (SELECT {c}::DOUBLE AS v, count(*) AS n FROM customers WHERE {c} IS NOT NULL GROUP BY 1)"
+    for c in MEASURE_COLUMNS
+) + ") WHERE rank <= 5"
+
+_PHONE_FORMAT_SQL = f"""CASE
+  WHEN phone IS NULL OR {strip_sql('phone')} = '' THEN 'missing'
+  WHEN regexp_matches(phone, '[xX]') THEN 'extension'
+  WHEN contains(phone, '(') THEN 'parentheses'
+  WHEN starts_with(ltrim(phone, {WS_SQL}), '+') THEN 'international'
+  ELSE 'local' END"""
+
+PHONE_FORMAT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS format, count(*) FILTER (WHERE {_PHONE_FORMAT_SQL} = '{f}') AS rows FROM customers"
+    for f in PHONE_FORMATS
+)
+
+EMAIL_QUALITY_COUNTS_SQL = f"""
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE email IS NULL OR {strip_sql('email')} = '') AS missing,
+  count(*) FILTER (WHERE NOT (email IS NULL OR {strip_sql('email')} = '') AND NOT contains(email, '@')) AS without_at,
+  count(*) FILTER (WHERE NOT (email IS NULL OR {strip_sql('email')} = '') AND email <> lower(email)) AS mixed_case,
+  count(*) FILTER (WHERE NOT (email IS NULL OR {strip_sql('email')} = '') AND email <> {strip_sql('email')}) AS padded
+FROM customers
+"""
+
+_FORMAT_SQL = {
+    "YYYY-MM-DD": ("[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}", "%Y-%m-%d"),
+    "YYYY-M-D": ("[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}", "%Y-%m-%d"),
+    "DD/MM/YYYY": ("[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}", "%d/%m/%Y"),
+    "MM/DD/YYYY": ("[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}", "%m/%d/%Y"),
+    "YYYY/MM/DD": ("[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}", "%Y/%m/%d"),
+}
+
+DATE_STRING_FORMATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{f}' AS format, "
+    f"count(*) FILTER (WHERE regexp_full_match({c}, '{shape}') AND try_strptime({c}, '{fmt}') IS NOT NULL) "
+    f"AS parses, count({c}) AS non_null FROM customers".replace("{{", "{").replace("}}", "}")
+    for c in ("signup_date", "last_order_date")
+    for f, (shape, fmt) in _FORMAT_SQL.items()
+)
+
+TEXT_HYGIENE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} <> {strip_sql(c)}) AS padded, "
+    f"count(DISTINCT {c}) - count(DISTINCT lower({c})) AS case_variants FROM customers"
+    for c in _TEXT
+)
+
+CONSISTENCY_BREACHES_SQL = """
+SELECT 'no_orders_but_spent' AS rule, count(*) FILTER (WHERE total_orders = 0 AND total_spent <> 0) AS rows
+FROM customers
+UNION ALL SELECT 'no_orders_but_average', count(*) FILTER (WHERE total_orders = 0 AND avg_order_value <> 0)
+FROM customers
+UNION ALL SELECT 'no_orders_but_last_date',
+  count(*) FILTER (WHERE total_orders = 0 AND last_order_date IS NOT NULL AND last_order_date <> '') FROM customers
+UNION ALL SELECT 'spent_nothing_but_orders', count(*) FILTER (WHERE total_spent = 0 AND total_orders > 0)
+FROM customers
+UNION ALL SELECT 'orders_but_no_last_date',
+  count(*) FILTER (WHERE total_orders > 0 AND (last_order_date IS NULL OR last_order_date = '')) FROM customers
+"""
+
+PURCHASER_SEGMENTS_SQL = f"""
+SELECT 'active_purchaser' AS segment, count(*) FILTER (WHERE total_orders > 0) AS customers,
+  {_pct_sql('count(*) FILTER (WHERE total_orders > 0)')} AS pct,
+  sum(total_spent) FILTER (WHERE total_orders > 0) AS total_spent
+FROM customers
+UNION ALL
+SELECT 'non_purchaser', count(*) FILTER (WHERE coalesce(total_orders, 0) <= 0),
+  {_pct_sql('count(*) FILTER (WHERE coalesce(total_orders, 0) <= 0)')},
+  sum(total_spent) FILTER (WHERE coalesce(total_orders, 0) <= 0)
+FROM customers
+"""

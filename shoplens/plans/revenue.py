@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import percent
-from ..functions.text import norm_label
-from ..operators.orders import month_start, orders_with_day, period_start
+from ..functions.text import norm_label, strip_sql
+from ..operators.orders import CURRENT_ORDERS_SQL, month_start, orders_with_day, period_start
 
 
 def dated_orders(feed: DataFrame) -> DataFrame:
@@ -213,3 +213,94 @@ def approx_order_value_percentiles(feed: DataFrame, accuracy: int = 10000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("month", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# Reference SQL (DuckDB) for the revenue questions.
+_W = "WITH " + CURRENT_ORDERS_SQL + ", dated AS (SELECT * FROM orders WHERE day IS NOT NULL)\n"
+
+REVENUE_TREND_SQL = _W + """
+SELECT CAST(date_trunc('month', day) AS DATE) AS period, sum(total_amount) AS revenue, count(*) AS orders,
+  avg(total_amount) AS avg_order_value
+FROM dated GROUP BY 1
+"""
+
+REVENUE_CHANGE_SQL = _W + """
+, per AS (SELECT CAST(date_trunc('month', day) AS DATE) AS period, coalesce(sum(total_amount), 0) AS revenue
+          FROM dated GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period
+        FROM per),
+f AS (SELECT cal.period, coalesce(per.revenue, 0) AS revenue FROM cal LEFT JOIN per USING (period)),
+l AS (SELECT *, lag(revenue) OVER (ORDER BY period) AS prev FROM f),
+p AS (SELECT period, revenue, revenue - prev AS change,
+        CASE WHEN prev <> 0 THEN CAST(round(CAST(100 * (revenue - prev) AS DECIMAL(30, 8))
+                                            / CAST(prev AS DECIMAL(30, 8)), 2) AS DOUBLE) END AS pct_change
+      FROM l)
+SELECT *, CASE WHEN pct_change <= -10 THEN 'drop' WHEN pct_change >= 10 THEN 'spike' ELSE 'none' END AS flag
+FROM p
+"""
+
+REVENUE_ATTRIBUTION_SQL = _W + f"""
+, t AS (
+  SELECT CASE WHEN traffic_source IS NULL OR {strip_sql('traffic_source')} = '' THEN 'unknown'
+              ELSE lower({strip_sql('traffic_source')}) END AS value,
+    CAST(date_trunc('month', day) AS DATE) AS month, total_amount
+  FROM dated),
+v AS (
+  SELECT value,
+    coalesce(sum(total_amount) FILTER (WHERE month = DATE '2024-09-01'), 0) AS revenue_before,
+    coalesce(sum(total_amount) FILTER (WHERE month = DATE '2024-10-01'), 0) AS revenue_after
+  FROM t WHERE month IN (DATE '2024-09-01', DATE '2024-10-01') GROUP BY value)
+SELECT *, revenue_after - revenue_before AS change,
+  CASE WHEN sum(revenue_after - revenue_before) OVER () <> 0
+       THEN (revenue_after - revenue_before) / sum(revenue_after - revenue_before) OVER () END AS share
+FROM v
+"""
+
+ORDER_VALUE_HISTOGRAM_SQL = _W + """
+, b AS (
+  SELECT CASE WHEN total_amount < 0 THEN 0 WHEN total_amount >= 50000 THEN 21
+              ELSE CAST(floor(total_amount / 2500) AS BIGINT) + 1 END AS bucket
+  FROM orders WHERE total_amount IS NOT NULL),
+c AS (SELECT bucket, count(*) AS n FROM b GROUP BY bucket),
+axis AS (SELECT range AS bucket FROM range(1, 21))
+SELECT bucket, CASE WHEN bucket >= 1 THEN (bucket - 1) * 2500.0 END AS lower,
+  CASE WHEN bucket <= 20 THEN bucket * 2500.0 END AS upper, coalesce(n, 0) AS orders
+FROM axis FULL JOIN c USING (bucket)
+WHERE bucket BETWEEN 1 AND 20 OR n > 0
+"""
+
+COHORT_RETENTION_SQL = _W + """
+, m AS (SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, total_amount
+        FROM dated WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+a AS (SELECT f.cohort, date_diff('month', f.cohort, m.month) AS age, m.customer_id, m.total_amount
+      FROM m JOIN f USING (customer_id)),
+g AS (SELECT cohort, age, count(DISTINCT customer_id) AS active_customers, sum(total_amount) AS revenue
+      FROM a GROUP BY cohort, age),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT g.cohort, g.age, g.active_customers, s.cohort_size, g.active_customers / s.cohort_size AS retention,
+  g.revenue
+FROM g JOIN s USING (cohort)
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = _W + """
+, m AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM dated),
+f AS (SELECT customer_id, min(month) AS first FROM m WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT month, CASE WHEN m.customer_id IS NULL THEN 'guest' WHEN month = f.first THEN 'new' ELSE 'returning' END
+  AS kind, count(*) AS orders, count(DISTINCT m.customer_id) AS customers, sum(total_amount) AS revenue
+FROM m LEFT JOIN f USING (customer_id)
+GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _W + """
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT customer_id) AS active_customers,
+  count(*) AS orders, sum(total_amount) AS revenue
+FROM dated GROUP BY 1
+"""
+
+ORDER_STATUS_FUNNEL_SQL = _W + """
+SELECT month, status, orders, revenue, orders / sum(orders) OVER (PARTITION BY month) AS share FROM (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, status, count(*) AS orders,
+    sum(total_amount) AS revenue
+  FROM dated GROUP BY 1, 2)
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date
-from ..functions.text import is_missing, is_padded, strip_ws
-from .leads import LEAD_COLUMNS, age_out_of_range, numeric_age
+from ..functions.text import is_missing, is_padded, missing_sql, strip_sql, strip_ws
+from .leads import CLEANED_LEADS_CTE_SQL, LEAD_COLUMNS, age_out_of_range, numeric_age
 
 # The lead contract: the 13 columns, the ones that may not be missing, the gender
 # codes and the date shape.
@@ -203,3 +203,109 @@ def referential_integrity(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the validation questions.
+_AGE_NUM_SQL = r"CASE WHEN regexp_full_match(age, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(age AS DOUBLE) END"
+
+
+def _lead_rules_sql(table: str, age: str) -> str:
+    """Rule counts over ``table`` whose numeric age expression is ``age``."""
+    parts = [f"SELECT '{c}' AS \"column\", 'present' AS rule, 0::BIGINT AS failures" for c in LEAD_COLUMNS]
+    parts += [
+        f"SELECT '{c}', 'not_null', count(*) FILTER (WHERE {missing_sql(c)}) FROM {table}"
+        for c in REQUIRED_LEAD_COLUMNS
+    ]
+    parts += [
+        f"SELECT 'email_address', 'contains_at', count(*) FILTER (WHERE NOT {missing_sql('email_address')} "
+        f"AND NOT contains(email_address, '@')) FROM {table}",
+        f"SELECT 'age', 'in_range', count(*) FILTER (WHERE {age} < 0 OR {age} > 120) FROM {table}",
+        f"SELECT 'age', 'whole', count(*) FILTER (WHERE {age} <> floor({age})) FROM {table}",
+        f"SELECT 'gender', 'in_set', count(*) FILTER (WHERE NOT {missing_sql('gender')} "
+        f"AND gender NOT IN ('M', 'F', 'Other')) FROM {table}",
+        f"SELECT 'date_joined', 'date_shape', count(*) FILTER (WHERE NOT {missing_sql('date_joined')} "
+        f"AND NOT regexp_full_match(date_joined, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) FROM {table}",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_LEADS_SQL = _lead_rules_sql("leads", _AGE_NUM_SQL)
+
+VALIDATE_CLEANED_LEADS_SQL = "WITH " + CLEANED_LEADS_CTE_SQL + _lead_rules_sql("cleaned", "age")
+
+CHECK_LEAD_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", true AS present, {'false' if c == 'age' else 'true'} AS type_ok "
+    f"FROM (SELECT count(*) FROM leads)"
+    for c in LEAD_COLUMNS
+)
+
+CHECK_REQUIRED_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {missing_sql(c)}) AS missing FROM leads"
+    for c in REQUIRED_LEAD_COLUMNS
+)
+
+CHECK_EMAIL_CONTAINS_AT_SQL = f"""
+SELECT source_file, line_no, email_address AS value FROM leads
+WHERE NOT {missing_sql('email_address')} AND NOT contains(email_address, '@')
+"""
+
+CHECK_AGE_RANGE_SQL = f"""
+SELECT source_file, line_no, age AS value FROM leads WHERE {_AGE_NUM_SQL} < 0 OR {_AGE_NUM_SQL} > 120
+"""
+
+CHECK_GENDER_VALUES_SQL = f"""
+SELECT source_file, line_no, gender AS value FROM leads
+WHERE NOT {missing_sql('gender')} AND gender NOT IN ('M', 'F', 'Other')
+"""
+
+CHECK_DATE_SHAPE_SQL = f"""
+SELECT source_file, line_no, date_joined AS value FROM leads
+WHERE NOT {missing_sql('date_joined')} AND NOT regexp_full_match(date_joined, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+"""
+
+VALIDATE_PRODUCTS_SQL = f"""
+SELECT product_id, 'unknown_category' AS rule FROM products
+WHERE category_id IS NULL OR category_id NOT IN (SELECT category_id FROM categories)
+UNION ALL SELECT product_id, 'cost_missing' FROM products WHERE cost IS NULL
+UNION ALL SELECT product_id, 'cost_above_price' FROM products WHERE cost > base_price
+UNION ALL SELECT product_id, 'name_padded' FROM products WHERE name <> {strip_sql('name')}
+"""
+
+REFERENTIAL_INTEGRITY_CHECKS_SQL = """
+SELECT 'item_order' AS "check", count(*) AS rows, count(DISTINCT order_id) AS distinct_keys FROM order_items
+WHERE order_id NOT IN (SELECT order_id FROM order_feed)
+UNION ALL
+SELECT 'item_product', count(*), count(DISTINCT product_id) FROM order_items
+WHERE product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT 'item_customer', count(*), count(DISTINCT customer_id) FROM order_items
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'order_customer', count(*), count(DISTINCT customer_id) FROM order_feed
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'product_category', count(*), count(DISTINCT category_id) FROM products
+WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories)
+"""
+
+CAMPAIGN_ANOMALIES_SQL = """
+SELECT campaign_id, 'negative_impressions' AS rule FROM marketing_campaigns WHERE impressions < 0
+UNION ALL SELECT campaign_id, 'clicks_above_impressions' FROM marketing_campaigns WHERE clicks > impressions
+UNION ALL SELECT campaign_id, 'conversions_above_clicks' FROM marketing_campaigns WHERE conversions > clicks
+UNION ALL SELECT campaign_id, 'spend_above_budget' FROM marketing_campaigns WHERE spend > budget
+UNION ALL SELECT campaign_id, 'spend_missing' FROM marketing_campaigns WHERE spend IS NULL
+UNION ALL SELECT campaign_id, 'end_missing' FROM marketing_campaigns WHERE end_date IS NULL
+UNION ALL SELECT campaign_id, 'end_before_start' FROM marketing_campaigns WHERE end_date < start_date
+"""
+
+QUARANTINE_BAD_ORDERS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN order_date IS NULL OR {strip_sql('order_date')} = '' THEN 'missing_date'
+    WHEN NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         OR try_strptime(order_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+    WHEN total_amount IS NULL THEN 'missing_total'
+    WHEN total_amount < 0 THEN 'negative_total' END AS reason
+  FROM order_feed)
+WHERE reason IS NOT NULL
+"""

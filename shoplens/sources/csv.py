@@ -111,3 +111,7 @@ def load_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def is_csv_path(path: str) -> bool:
     """Whether a path names CSV input by its extension (``.csv`` file or folder)."""
     return path.lower().rstrip("/").endswith(".csv")
+
+
+# Reference SQL (DuckDB): a CSV round trip of the catalogue gives the catalogue back.
+CSV_SINK_SQL = "SELECT * FROM products"

@@ -52,3 +52,16 @@ def load_customers(spark: SparkSession, path: str) -> DataFrame:
 def load_products(spark: SparkSession, path: str) -> DataFrame:
     """The product catalogue; names keep quotes and padding."""
     return load_table(spark, path, "products")
+
+
+# Reference SQL (DuckDB) for the loaders over the Parquet tables.
+LOAD_ORDERS_SQL = """
+SELECT * REPLACE (
+  CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS TIMESTAMP) END AS order_date)
+FROM order_feed
+"""
+
+LOAD_CUSTOMERS_SQL = "SELECT * FROM customers"
+
+LOAD_PRODUCTS_SQL = "SELECT * FROM products"

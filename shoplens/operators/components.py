@@ -8,9 +8,12 @@ edge per membership.
 
 Each round sends labels across the edges twice, both as ``min`` aggregates that
 combine map-side: every key takes the smallest label of its nodes, then every
-node the smallest label of its keys.  Labels start as the node ids, so they
-converge to the smallest node id of each component after a number of rounds
-bounded by the component diameter.  Every round's labels are checkpointed to the
+node the smallest label of its keys.  Then every node also takes the label of
+its label's node (pointer jumping), which halves long chains each round, so the
+number of rounds grows with the logarithm of the component diameter rather
+than the diameter.  Labels start as the node ids, are always ids of nodes in
+the same component and only decrease, so they converge to the smallest node id
+of each component.  Every round's labels are checkpointed to the
 shared checkpoint folder, which cuts the lineage and survives lost executors;
 the loop ends when no label changes, with no cap that could stop it early.
 """
@@ -36,10 +39,11 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
+        hop = edges.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("label"))
+        parents = hop.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         new = (
-            edges.join(key_labels, "key")
-            .groupBy("node")
-            .agg(F.min("klabel").alias("label"))
+            hop.join(parents, "label", "left")
+            .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"))
             .checkpoint()
         )
         changed = (

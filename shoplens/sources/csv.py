@@ -1,10 +1,11 @@
 """Headed CSV in and out, with declared types bound by column name.
 
-Spark's CSV reader binds an explicit schema by position and only nulls empty
-fields; landed files reorder columns and spell missing values as ``NA``,
-``n/a``, ``NaN`` and the like.  So every column is read as text under its header
-name, missing-value tokens become NULL, and each column is cast by name.
-``multiLine`` keeps quoted line breaks inside one field.
+Spark's CSV reader binds an explicit schema by position, binds every file by the
+first file's header, and only nulls empty fields; landed files reorder columns
+and spell missing values as ``NA``, ``n/a``, ``NaN`` and the like.  So every
+column is read as text under its own file's header name, missing-value tokens
+become NULL, and each column is cast by name.  ``multiLine`` keeps quoted line
+breaks inside one field.
 """
 
 from __future__ import annotations
@@ -54,6 +55,15 @@ def _cast(c, dtype: T.DataType):
     return c.try_cast(dtype)
 
 
+# Read-side marker for a quoted empty field (``""``), so it can come back as empty
+# text while an unquoted empty field reads as NULL.  Text never holds U+0000.
+_EMPTY_MARK = "\u0000"
+
+# Up to this many input files, the per-file header table is broadcast (a few
+# hundred bytes per file); beyond it, Spark picks the join.
+_BROADCAST_FILES = 200_000
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -61,26 +71,54 @@ def read_csv(
     na_tokens: bool = True,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read headed CSV files into typed columns.
-
-    ``schema`` names the wanted columns and types; they are found by header name in
-    any order.  Without a schema, every header column comes back as text.  Fields
-    that are empty or, with ``na_tokens``, a missing-value token read as NULL;
-    every other text is returned exactly, padding included.  A header-only file
-    gives zero rows; a missing path raises FileNotFoundError.
+    """Read headed CSV files into typed columns, binding each file's columns by its own header.
+
+    Spark binds every file by the first file's header, so files whose columns come
+    in another order would mix up values.  Here the files are read without a
+    header: each file's first record (its smallest row id) is its header, and
+    every column is looked up by name in the header of its own file.  That costs
+    one small aggregate, one row per file, which is broadcast.
+
+    ``schema`` names the wanted columns and types; without it, every column of
+    the first layout comes back as text.  Fields that are empty or, with
+    ``na_tokens``, a missing-value token read as NULL; every other text is returned
+    exactly, padding included.  A header-only file gives zero rows; a missing path
+    raises FileNotFoundError; a file lacking a wanted column raises ValueError.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = open_reader(spark, "csv", paths, **_CSV_OPTIONS, multiLine=str(multi_line).lower())
-    text = (lambda name: null_if_missing(F.col(f"`{name}`"))) if na_tokens else (lambda name: F.col(f"`{name}`"))
-    if schema is None:
-        return raw.select([text(c).alias(c) for c in raw.columns])
-    struct = _as_struct(schema)
-    missing = [f.name for f in struct.fields if f.name not in raw.columns]
-    if missing and raw.columns:
-        raise ValueError(f"CSV at {path} lacks columns {missing}; header has {raw.columns}")
-    if not raw.columns:
-        return spark.createDataFrame([], struct)
-    return raw.select([_cast(text(f.name), f.dataType).alias(f.name) for f in struct.fields])
+    options = dict(_CSV_OPTIONS, header="false", multiLine=str(multi_line).lower())
+    if not na_tokens:
+        options["emptyValue"] = _EMPTY_MARK
+    raw = open_reader(spark, "csv", paths, **options)
+    struct = _as_struct(schema) if schema is not None else None
+    if not raw.columns or not raw.inputFiles():
+        return spark.createDataFrame([], struct or T.StructType([]))
+    tagged = raw.select(
+        F.array(*[F.col(c) for c in raw.columns]).alias("fields"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    headers = tagged.groupBy("file").agg(
+        F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id")
+    )
+    layouts = [r["header"] for r in headers.select("header").distinct().collect()]
+    names = [f.name for f in struct.fields] if struct else [n for n in layouts[0] if n is not None]
+    for layout in layouts:
+        lacking = [n for n in names if n not in layout]
+        if lacking:
+            raise ValueError(f"CSV at {path} has a header {layout} lacking columns {lacking}")
+    per_file = F.broadcast(headers) if len(raw.inputFiles()) <= _BROADCAST_FILES else headers
+    body = tagged.join(per_file, "file").where(F.col("row_id") != F.col("header_id"))
+
+    def text(name: str):
+        c = F.element_at("fields", F.array_position("header", F.lit(name)).cast("int"))
+        if na_tokens:
+            return null_if_missing(c)
+        return F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+
+    if struct is None:
+        return body.select([text(n).alias(n) for n in names])
+    return body.select([_cast(text(f.name), f.dataType).alias(f.name) for f in struct.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -99,7 +137,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read back a folder written by :func:`write_csv`: NULL stays NULL, empty text stays empty."""
+    """Read back a folder written by :func:`write_csv`: NULL stays NULL, empty text stays empty.
+
+    Only values are taken as written: missing-value tokens such as ``NA`` stay text.
+    """
     return read_csv(spark, path, schema, na_tokens=False)
 
 

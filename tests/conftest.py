@@ -37,3 +37,14 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+def plan_text(df, mode="formatted"):
+    """The physical plan as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

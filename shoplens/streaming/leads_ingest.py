@@ -2,24 +2,25 @@
 
 Landed lead files are read by a Structured Streaming file source in landing
 order; ``foreachBatch`` applies the cleaning steps of the batch job to each
-micro-batch and keeps three Parquet tables, each partitioned by ``batch_id``:
+micro-batch and keeps two Parquet tables, each partitioned by ``batch_id``:
 
-- ``cleaned``: the surviving lead rows;
-- ``seen``: every email (missing emails as one NULL key) whose first row reached
-  the deduplication step, whether or not that row's date later failed, so the
-  first row per email in input order decides across all files;
+- ``ingested``: per batch, the first row of every email (missing emails as one
+  NULL key) not seen in an earlier batch, with ``kept`` telling whether it also
+  passed the date check.  The kept rows are the cleaned leads; all rows together
+  are the emails already seen, so the first row per email in input order decides
+  across all files, even when its date fails and so removes a later valid twin;
 - ``report``: rows read and kept per landed source file.
 
-A batch reads ``seen`` only from earlier batches and overwrites only its own
+A batch reads ``ingested`` only from earlier batches and overwrites only its own
 partitions, so a replay after a crash gives the same rows and never doubles
 them; the stream checkpoint records which files each batch took.  Files are
 expected to land in input order (received_at, source_file); earlier output is
 never changed by later files, and a file landed twice adds nothing, because all
 of its emails (or its missing-email key) were seen the first time.
 
-Looking up a batch's emails in ``seen`` is a semi join with the batch's email
-list as the build side, so ``seen`` is only scanned, never shuffled or built
-into a hash table, however large it grows.
+Looking up a batch's emails among the seen ones is a semi join with the batch's
+email list as the build side, so the seen emails are only scanned (one string
+column), never shuffled or built into a hash table.
 """
 
 from __future__ import annotations
@@ -42,12 +43,11 @@ from ..plans.leads import (
 from ..sources.tables import SCHEMAS
 from .tables import read_table
 
-SEEN_SCHEMA = "email_address STRING, batch_id BIGINT"
 REPORT_SCHEMA = "source_file STRING, rows_before BIGINT, rows_after BIGINT, batch_id BIGINT"
-CLEANED_SCHEMA = (
+INGESTED_SCHEMA = (
     "source_file STRING, line_no BIGINT, full_name STRING, email_address STRING, age DOUBLE, gender STRING, "
     "phone_number STRING, location STRING, country STRING, date_joined STRING, lead_source STRING, "
-    "utm_campaign STRING, utm_medium STRING, notes STRING, is_subscribed STRING, batch_id BIGINT"
+    "utm_campaign STRING, utm_medium STRING, notes STRING, is_subscribed STRING, kept BOOLEAN, batch_id BIGINT"
 )
 
 
@@ -58,14 +58,15 @@ def _overwrite_batch(df: DataFrame, path: str) -> None:
 class LeadTables:
     """Paths of the incremental lead tables."""
 
-    def __init__(self, cleaned: str, seen: str, report: str):
-        self.cleaned, self.seen, self.report = cleaned, seen, report
+    def __init__(self, ingested: str, report: str):
+        self.ingested, self.report = ingested, report
 
-    def read_cleaned(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.cleaned, CLEANED_SCHEMA).select(*CLEAN_COLUMNS)
+    def read_ingested(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.ingested, INGESTED_SCHEMA)
 
-    def read_seen(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.seen, SEEN_SCHEMA)
+    def read_cleaned(self, spark: SparkSession) -> DataFrame:
+        """The cleaned leads: every kept row of every batch."""
+        return self.read_ingested(spark).where(F.col("kept")).select(*CLEAN_COLUMNS)
 
     def read_report(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.report, REPORT_SCHEMA)
@@ -82,31 +83,33 @@ class LeadBatchWriter:
         bid = F.lit(batch_id).cast("long")
         rows = null_missing_text(batch)
         candidates = filter_valid_email(filter_age_range(strip_whitespace(drop_blank_names(rows))))
-        firsts = first_per_key(candidates, "email_address", [F.col(c) for c in INPUT_ORDER]).persist()
-        try:
-            earlier = self.tables.read_seen(spark).where(F.col("batch_id") < batch_id)
-            emails = firsts.select("email_address")
-            hits = earlier.join(emails, earlier["email_address"].eqNullSafe(emails["email_address"]), "left_semi")
-            new = firsts.join(
-                hits.select(F.col("email_address").alias("seen_email")),
-                firsts["email_address"].eqNullSafe(F.col("seen_email")),
-                "left_anti",
-            ).persist()
-            survivors = new.where(ymd_date("date_joined").isNotNull()).select(*CLEAN_COLUMNS).withColumn("batch_id", bid)
-            _overwrite_batch(survivors, self.tables.cleaned)
-            _overwrite_batch(new.select("email_address").withColumn("batch_id", bid), self.tables.seen)
-            before = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
-            after = survivors.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_after"))
-            report = before.join(after, "source_file", "left").select(
-                "source_file",
-                "rows_before",
-                F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
-                bid.alias("batch_id"),
-            )
-            _overwrite_batch(report, self.tables.report)
-            new.unpersist()
-        finally:
-            firsts.unpersist()
+        firsts = first_per_key(candidates, "email_address", [F.col(c) for c in INPUT_ORDER])
+        seen = self.tables.read_ingested(spark).where(F.col("batch_id") < batch_id).select("email_address")
+        emails = firsts.select(F.col("email_address").alias("email"))
+        hits = seen.join(emails, seen["email_address"].eqNullSafe(emails["email"]), "left_semi")
+        new = firsts.join(
+            hits.select(F.col("email_address").alias("seen_email")),
+            firsts["email_address"].eqNullSafe(F.col("seen_email")),
+            "left_anti",
+        )
+        ingested = new.select(*CLEAN_COLUMNS, ymd_date("date_joined").isNotNull().alias("kept")).withColumn(
+            "batch_id", bid
+        )
+        _overwrite_batch(ingested, self.tables.ingested)
+        kept = (
+            self.tables.read_ingested(spark)
+            .where((F.col("batch_id") == batch_id) & F.col("kept"))
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows_after"))
+        )
+        before = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
+        report = before.join(kept, "source_file", "left").select(
+            "source_file",
+            "rows_before",
+            F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
+            bid.alias("batch_id"),
+        )
+        _overwrite_batch(report, self.tables.report)
 
 
 def start_leads_ingest(

@@ -101,7 +101,7 @@ def test_lead_ingest_matches_batch_cleaning_and_ignores_relanding(spark, tmp_pat
     land(spark, f1, SCHEMAS["leads"], landing, "1", now - 300)
     land(spark, f2, SCHEMAS["leads"], landing, "2", now - 200)
     land(spark, f1, SCHEMAS["leads"], landing, "3", now - 100)
-    tables = LeadTables(str(tmp_path / "clean"), str(tmp_path / "seen"), str(tmp_path / "report"))
+    tables = LeadTables(str(tmp_path / "ingested"), str(tmp_path / "report"))
     run_leads_ingest(spark, os.path.join(landing, "*", "*.parquet"), tables, str(tmp_path / "ckpt"))
 
     got = sorted((r.source_file, r.line_no) for r in tables.read_cleaned(spark).collect())

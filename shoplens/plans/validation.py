@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date
-from ..functions.text import is_missing, is_padded, missing_sql, strip_sql, strip_ws
+from ..functions.text import NA_SQL, NA_TOKENS, is_missing, is_padded, missing_sql, strip_sql, strip_ws
 from .leads import CLEANED_LEADS_CTE_SQL, LEAD_COLUMNS, age_out_of_range, numeric_age
 
 # The lead contract: the 13 columns, the ones that may not be missing, the gender
@@ -51,8 +51,9 @@ def lead_rule_counts(df: DataFrame) -> DataFrame:
         if c in present:
             add(c, "not_null", F.count_if(is_missing(c)))
     if "email_address" in present:
+        # An empty email fails this rule: it is text, and it holds no '@'.
         e = F.col("email_address")
-        add("email_address", "contains_at", F.count_if(~is_missing(e) & ~e.contains("@")))
+        add("email_address", "contains_at", F.count_if(~(e.isNull() | e.isin(NA_TOKENS)) & ~e.contains("@")))
     if "age" in present:
         age = _age(df)
         add("age", "in_range", F.count_if(age_out_of_range(age)))
@@ -217,8 +218,8 @@ def _lead_rules_sql(table: str, age: str) -> str:
         for c in REQUIRED_LEAD_COLUMNS
     ]
     parts += [
-        f"SELECT 'email_address', 'contains_at', count(*) FILTER (WHERE NOT {missing_sql('email_address')} "
-        f"AND NOT contains(email_address, '@')) FROM {table}",
+        f"SELECT 'email_address', 'contains_at', count(*) FILTER (WHERE email_address IS NOT NULL "
+        f"AND email_address NOT IN {NA_SQL} AND NOT contains(email_address, '@')) FROM {table}",
         f"SELECT 'age', 'in_range', count(*) FILTER (WHERE {age} < 0 OR {age} > 120) FROM {table}",
         f"SELECT 'age', 'whole', count(*) FILTER (WHERE {age} <> floor({age})) FROM {table}",
         f"SELECT 'gender', 'in_set', count(*) FILTER (WHERE NOT {missing_sql('gender')} "

@@ -58,7 +58,7 @@ def average_order_value_since(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def orders_above_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hv.orders_above_average(orders_with_day(_t(spark, tables_dir).order_feed))
+    return hv.orders_above_average(orders_with_day(_t(spark, tables_dir).order_feed, "order_date"))
 
 
 def customers_with_qualifying_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ The feed holds one row per status change of an order, some arriving late and
 some sent twice.  An order's current version is its row with the greatest
 ``updated_at``; a tie goes to the status that comes later in the life cycle.
 
-The reduction is a hash aggregate of ``max(struct(...))`` per ``order_id``:
-partial aggregation keeps one candidate per order per task before the shuffle,
-no sort is needed, and the answer does not depend on arrival order or batching.
+The version is encoded as one BIGINT (microseconds of ``updated_at`` times 8
+plus the status rank), and every wanted column is taken with ``max_by`` of that
+number.  With fixed-width columns (customer, total, day) the reduction is a
+hash aggregate that combines map-side, so each task ships one candidate per
+order; text columns (order date text, status, traffic source) are carried only
+by the queries that need them.  No sort is needed, and the answer does not
+depend on arrival order or batching: versions of one order differ in their
+number unless they are copies.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ LOST_STATUSES = ["cancelled", "returned"]
 
 FEED_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
 
+# Columns most order questions need: all fixed width, so the reduction hashes.
+ORDER_DAY_COLUMNS = ["customer_id", "total_amount", "day"]
 
 def status_rank(c: str | Column = "status") -> Column:
     """Position of a status in the life cycle (unknown statuses rank first)."""
@@ -39,29 +46,37 @@ def version_key(updated_at: str = "updated_at", status: str = "status") -> Colum
     return F.struct(F.col(updated_at).alias("u"), status_rank(status).alias("r"))
 
 
-def current_orders(feed: DataFrame, with_versions: bool = False) -> DataFrame:
-    """One row per ``order_id``: its latest version, with the feed's columns.
+def version_number(updated_at: str = "updated_at", status: str = "status") -> Column:
+    """The version key as one BIGINT: microseconds since 1970 of ``updated_at`` * 8 + status rank."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(updated_at).cast("timestamp_ntz"))
+    return micros * F.lit(8) + status_rank(status)
 
-    ``with_versions`` adds ``versions``, the number of distinct rows of the order;
-    rows equal in (order_id, status) are copies, so that is the distinct statuses.
+
+def current_orders(feed: DataFrame, columns: list[str] | None = None, with_versions: bool = False) -> DataFrame:
+    """One row per ``order_id``: the requested columns of its latest version.
+
+    ``columns`` defaults to every feed column; ``day`` (the order date when it is a
+    valid YYYY-MM-DD date) may be requested too.  ``with_versions`` adds
+    ``versions``, the number of distinct rows of the order; rows equal in
+    (order_id, status) are copies, so that is the number of distinct statuses.
     """
-    others = [c for c in feed.columns if c != "order_id"]
-    latest = F.max(F.struct(version_key().alias("k"), *[F.col(c) for c in others])).alias("v")
-    aggs = [latest]
+    wanted = columns if columns is not None else [c for c in feed.columns if c != "order_id"]
+    src = feed.withColumn("__version", version_number())
+    if "day" in wanted and "day" not in feed.columns:
+        src = src.withColumn("day", iso_date("order_date"))
+    aggs = [F.max_by(F.col(c), F.col("__version")).alias(c) for c in wanted]
     if with_versions:
         aggs.append(F.count_distinct("status").alias("versions"))
-    out = feed.groupBy("order_id").agg(*aggs)
-    cols = [F.col("order_id")] + [F.col(f"v.{c}").alias(c) for c in others]
-    if with_versions:
-        cols.append(F.col("versions"))
-    return out.select(*cols)
+    return src.groupBy("order_id").agg(*aggs)
 
 
-def orders_with_day(feed: DataFrame) -> DataFrame:
-    """Current orders with ``day``: the order date when it is a valid YYYY-MM-DD date, else NULL."""
-    cols = ["order_id", "customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
-    present = [c for c in cols if c in feed.columns]
-    return current_orders(feed.select(*present)).withColumn("day", iso_date("order_date"))
+def orders_with_day(feed: DataFrame, *extra: str) -> DataFrame:
+    """Current orders with ``customer_id, total_amount, day`` and any ``extra`` feed columns.
+
+    ``day`` is the order date when it is exactly a valid YYYY-MM-DD date, else NULL.
+    """
+    return current_orders(feed, ORDER_DAY_COLUMNS + [c for c in extra if c not in ORDER_DAY_COLUMNS])
 
 
 def period_start(day: str | Column, grain: str) -> Column:

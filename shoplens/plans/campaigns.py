@@ -68,7 +68,7 @@ def campaign_window_orders(campaigns: DataFrame, feed: DataFrame) -> DataFrame:
     day they run, and the two meet on an equi-join of (channel, day).
     """
     daily = (
-        orders_with_day(feed)
+        orders_with_day(feed, "traffic_source")
         .where(F.col("day").isNotNull())
         .withColumn("channel", norm_label("traffic_source"))
         .where(F.col("channel").isNotNull())

@@ -18,9 +18,9 @@ from ..functions.text import norm_label, strip_sql
 from ..operators.orders import CURRENT_ORDERS_SQL, month_start, orders_with_day, period_start
 
 
-def dated_orders(feed: DataFrame) -> DataFrame:
-    """Current orders whose order day is a valid date."""
-    return orders_with_day(feed).where(F.col("day").isNotNull())
+def dated_orders(feed: DataFrame, *extra: str) -> DataFrame:
+    """Current orders whose order day is a valid date (customer, total, day and ``extra`` columns)."""
+    return orders_with_day(feed, *extra).where(F.col("day").isNotNull())
 
 
 def revenue_trend(feed: DataFrame, grain: str = "month") -> DataFrame:
@@ -83,7 +83,7 @@ def _month_param(m: str) -> str:
 
 def revenue_attribution(feed: DataFrame, before: str = "2024-09", after: str = "2024-10") -> DataFrame:
     """Each traffic source's contribution to the revenue change between two months."""
-    rows = dated_orders(feed).select(
+    rows = dated_orders(feed, "traffic_source").select(
         F.when(norm_label("traffic_source").isNull(), F.lit("unknown"))
         .otherwise(norm_label("traffic_source"))
         .alias("value"),
@@ -186,7 +186,7 @@ def monthly_active_customers(feed: DataFrame) -> DataFrame:
 def order_status_funnel(feed: DataFrame) -> DataFrame:
     """Per (month, current status): orders, revenue and share of the month's orders."""
     per = (
-        dated_orders(feed)
+        dated_orders(feed, "status")
         .groupBy(month_start("day").alias("month"), "status")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
     )

@@ -4,24 +4,22 @@ The order feed lands as files.  A Structured Streaming file source reads them
 (the checkpoint records which files each micro-batch took, so a restart neither
 skips nor repeats a file) and ``foreachBatch`` merges each batch into two tables:
 
-- the **order log**, Parquet partitioned by ``(month, batch_id)``: per batch, one
-  row per order with its latest version in that batch and the statuses seen.
-  A batch only ever writes its own ``batch_id`` partitions, with dynamic
-  partition overwrite, so replaying a batch after a crash rewrites the same
-  rows and never touches another batch's data.  The current state is the log
-  reduced per order to the greatest version (latest ``updated_at``, then later
-  status), so late rows win only when they are newer, and applying a batch
-  twice changes nothing;
-- the **daily revenue** table, Parquet partitioned by ``month``: after each
-  batch, only the months that batch touched are recomputed from the log
-  (partition pruning on ``month``) and overwritten.  An order never changes its
-  day, so a status change moves revenue within that day's month.
-
-Partitioning by month rather than day keeps the number of files per batch at
-the number of months it touches (late rows reach back about three months).
-
-Compacting the log (rewriting old batch partitions of a day into one) keeps
-reads cheap as batches accumulate; the reduction is unchanged by it.
+- the **order log**, Parquet partitioned by ``batch_id``: per batch, one row per
+  order with its latest version in that batch and the statuses seen.  The current state is the
+  log reduced per order to the greatest version (latest ``updated_at``, then
+  later status), so late rows win only when they are newer, and applying a
+  batch twice changes nothing;
+- the **daily deltas**, Parquet partitioned by ``batch_id``: for every order the
+  batch touches, its contribution to its day's figures before the batch (from
+  the log of earlier batches, semi-joined to the batch's orders, which are the
+  small build side) is subtracted and its contribution after the batch is added.
+  An order whose day or status changes therefore moves between days and
+  between net and lost revenue.  Daily net revenue is the sum of all deltas per
+  day; revenue deltas are DECIMAL, so the sums are exact.
+
+Every batch reads only earlier batches and overwrites only its own partitions
+(dynamic partition overwrite), so replaying a batch after a crash rewrites the
+same rows and never touches another batch's data.
 """
 
 from __future__ import annotations
@@ -37,10 +35,9 @@ from .tables import read_table
 
 LOG_SCHEMA = (
     "order_id BIGINT, customer_id BIGINT, order_date STRING, total_amount DOUBLE, status STRING, "
-    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, month DATE, "
-    "batch_id BIGINT"
+    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, batch_id BIGINT"
 )
-DAILY_SCHEMA = "day DATE, orders BIGINT, net_orders BIGINT, net_revenue DOUBLE, month DATE"
+DELTA_SCHEMA = "day DATE, orders BIGINT, net_orders BIGINT, net_revenue DECIMAL(38,6), batch_id BIGINT"
 _FEED_COLUMNS = ["customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
 
 
@@ -57,7 +54,19 @@ def reduce_versions(rows: DataFrame) -> DataFrame:
         .agg(F.max(packed).alias("v"), F.array_distinct(F.flatten(F.collect_list(statuses))).alias("statuses"))
         .select("order_id", *[F.col(f"v.{c}").alias(c) for c in _FEED_COLUMNS], "statuses")
         .withColumn("day", iso_date("order_date"))
-        .withColumn("month", F.date_trunc("month", F.col("day")).cast("date"))
+    )
+
+
+def contributions(orders: DataFrame, sign: int) -> DataFrame:
+    """Each dated order's part in its day's figures, times ``sign``."""
+    kept = ~F.col("status").isin(LOST_STATUSES) & F.col("total_amount").isNotNull()
+    return orders.where(F.col("day").isNotNull()).select(
+        "day",
+        F.lit(sign).cast("long").alias("orders"),
+        F.when(kept, F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("net_orders"),
+        (F.when(kept, F.col("total_amount")).otherwise(F.lit(0.0)).cast("decimal(38,6)") * F.lit(sign)).alias(
+            "net_revenue"
+        ),
     )
 
 
@@ -76,10 +85,9 @@ def daily_from_orders(orders: DataFrame) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Replace exactly the partitions ``cols`` present in ``df``, one file per partition."""
+    """Replace exactly the partitions ``cols`` present in ``df``; other partitions stay."""
     (
-        df.repartition(*cols)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
@@ -92,18 +100,30 @@ def read_order_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 def read_current_orders(spark: SparkSession, log_path: str) -> DataFrame:
     """The current-orders table: latest version of every order and its number of versions."""
-    current = reduce_versions(read_order_log(spark, log_path).drop("day", "month", "batch_id"))
+    current = reduce_versions(read_order_log(spark, log_path).drop("day", "batch_id"))
     return current.select(
         "order_id", *_FEED_COLUMNS, F.size("statuses").cast("long").alias("versions")
     )
 
 
 def read_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
-    return read_table(spark, daily_path, DAILY_SCHEMA).select("day", "orders", "net_orders", "net_revenue")
+    """Per day with a current order: orders, and count and sum of totals of orders not lost."""
+    sums = (
+        read_table(spark, daily_path, DELTA_SCHEMA)
+        .groupBy("day")
+        .agg(F.sum("orders").alias("orders"), F.sum("net_orders").alias("net_orders"),
+             F.sum("net_revenue").alias("net_revenue"))
+    )
+    return sums.where(F.col("orders") > 0).select(
+        "day",
+        F.col("orders").cast("long").alias("orders"),
+        F.col("net_orders").cast("long").alias("net_orders"),
+        F.when(F.col("net_orders") > 0, F.col("net_revenue").cast("double")).alias("net_revenue"),
+    )
 
 
 class OrderStateWriter:
-    """``foreachBatch`` function merging one micro-batch into the order log and daily table."""
+    """``foreachBatch`` function merging one micro-batch into the order log and daily deltas."""
 
     def __init__(self, log_path: str, daily_path: str | None = None):
         self.log_path = log_path
@@ -113,20 +133,31 @@ class OrderStateWriter:
         spark = batch.sparkSession
         reduced = reduce_versions(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            _overwrite_partitions(reduced, self.log_path, ["month", "batch_id"])
-            if self.daily_path is None:
-                return
-            # The distinct months of one batch: a tiny aggregate, used for partition pruning.
-            months = [r[0] for r in reduced.where(F.col("month").isNotNull()).select("month").distinct().collect()]
-            if not months:
-                return
-            touched = read_order_log(spark, self.log_path).where(F.col("month").isin(months))
-            daily = daily_from_orders(reduce_versions(touched.drop("batch_id", "day", "month")))
-            daily = daily.withColumn("month", F.date_trunc("month", F.col("day")).cast("date"))
-            _overwrite_partitions(daily, self.daily_path, ["month"])
+            if self.daily_path is not None:
+                self._write_deltas(spark, reduced, batch_id)
+            _overwrite_partitions(reduced, self.log_path, ["batch_id"])
         finally:
             reduced.unpersist()
 
+    def _write_deltas(self, spark: SparkSession, reduced: DataFrame, batch_id: int) -> None:
+        prior = (
+            read_order_log(spark, self.log_path)
+            .where(F.col("batch_id") < batch_id)
+            .join(reduced.select("order_id"), "order_id", "left_semi")
+            .drop("day", "batch_id")
+        )
+        before = reduce_versions(prior)
+        after = reduce_versions(prior.unionByName(reduced.drop("day", "batch_id")))
+        deltas = (
+            contributions(after, 1)
+            .unionByName(contributions(before, -1))
+            .groupBy("day")
+            .agg(F.sum("orders").alias("orders"), F.sum("net_orders").alias("net_orders"),
+                 F.sum("net_revenue").cast("decimal(38,6)").alias("net_revenue"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        _overwrite_partitions(deltas, self.daily_path, ["batch_id"])
+
 
 def start_order_state_stream(
     spark: SparkSession,

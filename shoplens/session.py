@@ -36,6 +36,36 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Spark settings for jobs over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least twice the cores, when known) and adaptive execution coalesces them to
+    the same target size after each stage, so tiny shuffles after map-side
+    aggregation do not leave thousands of empty tasks.  Skewed join partitions
+    are split.  Scans read splits of up to 512 MB.  Automatic broadcast stays at
+    a size Spark measures, never at a table that grows with the data.
+    """
+    partitions = max(-(-input_bytes // partition_bytes), 2 * (cores or 1), 8)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when none is set.
 

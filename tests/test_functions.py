@@ -106,3 +106,12 @@ def test_rounding_is_half_up_from_exact_quotient(spark):
     assert out == [1.01, 0.13, -0.13, None, None]
     pct = [r[0] for r in df.select(percent("a", "b")).collect()]
     assert pct[:3] == [100.5, 12.5, -12.5]
+
+
+def test_scale_settings_grow_with_input():
+    from shoplens.session import scale_settings
+
+    small, large = scale_settings(10 << 20, cores=8), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.enabled"] == "true"

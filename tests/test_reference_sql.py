@@ -7,6 +7,7 @@ repeated rows and repeated keys.
 """
 
 import importlib
+import inspect
 import os
 
 import pytest
@@ -29,11 +30,14 @@ MODULES = [
 ]
 
 
+JOBS = {n for n, f in vars(jobs).items() if inspect.isfunction(f) and f.__module__ == jobs.__name__}
+
+
 def _pairs():
     pairs = {}
     for mod in MODULES:
         for name, value in vars(importlib.import_module(mod)).items():
-            if name.endswith("_SQL") and isinstance(value, str) and hasattr(jobs, name[:-4].lower()):
+            if name.endswith("_SQL") and isinstance(value, str) and name[:-4].lower() in JOBS:
                 pairs[name[:-4].lower()] = value
     return sorted(pairs.items())
 

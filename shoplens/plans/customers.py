@@ -23,19 +23,23 @@ DEFAULT_GENDER_FILL = "Unknown"
 DATE_COLUMNS = ["signup_date", "last_order_date"]
 
 
-def dedup_customers_by_email(customers: DataFrame) -> DataFrame:
+def best_customer_per_email(customers: DataFrame) -> DataFrame:
     """One customer per lower-cased email: the one with most orders, ties to the lowest id.
 
     A NULL ``total_orders`` loses; all NULL emails form one group.  Survivors keep
-    every column unchanged and get ``position``, numbering them 1.. by customer_id.
+    every column unchanged, their email casing included.
     """
     order = [
         F.col("total_orders").isNull(),
         -F.col("total_orders"),
         F.col("customer_id"),
     ]
-    winners = first_per_key(customers, F.lower("email"), order)
-    return number_rows(winners, [F.asc("customer_id")], "position")
+    return first_per_key(customers, F.lower("email"), order)
+
+
+def dedup_customers_by_email(customers: DataFrame) -> DataFrame:
+    """:func:`best_customer_per_email` plus ``position``, numbering survivors 1.. by customer_id."""
+    return number_rows(best_customer_per_email(customers), [F.asc("customer_id")], "position")
 
 
 def parse_signup_dates(customers: DataFrame, cols: list[str] = DATE_COLUMNS) -> DataFrame:
@@ -70,7 +74,7 @@ def normalize_customers(customers: DataFrame) -> DataFrame:
 
     Gender is left as it is; :func:`clean_customers_table` fills it last.
     """
-    out = dedup_customers_by_email(customers).drop("position")
+    out = best_customer_per_email(customers)
     out = normalize_emails(out).withColumn("email", F.col("email_normalized")).drop("email_normalized")
     out = standardize_phones(out)
     out = null_sentinel_ages(out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.csv import is_csv_path, open_reader, read_csv, write_csv
+from ..sources.csv import is_csv_path, open_reader, read_csv, read_written_csv, write_csv
 from ..sources.tables import SCHEMAS
 from .customers import impute_missing_gender, normalize_customers
 from .leads import observed_clean_leads
@@ -45,7 +45,7 @@ def clean_leads_file(spark: SparkSession, input_path: str, output_path: str) ->
 
 def read_clean_leads(spark: SparkSession, path: str) -> DataFrame:
     """Read back the output of :func:`clean_leads_file` with its types."""
-    return read_csv(spark, path, CLEAN_LEADS_SCHEMA, na_tokens=False)
+    return read_written_csv(spark, path, CLEAN_LEADS_SCHEMA)
 
 
 def quarantine_order_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -> dict[str, int]:

@@ -137,11 +137,22 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read back a folder written by :func:`write_csv`: NULL stays NULL, empty text stays empty.
+    """Read back a folder written by :func:`write_csv` from ``df`` with columns ``schema``.
 
-    Only values are taken as written: missing-value tokens such as ``NA`` stay text.
+    Every file of the folder carries the same header in the schema's order, so
+    columns bind by position without a per-file header pass.  NULL stays NULL,
+    empty text stays empty, and missing-value tokens such as ``NA`` stay text.
     """
-    return read_csv(spark, path, schema, na_tokens=False)
+    struct = _as_struct(schema)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields])
+    options = dict(_CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY_MARK, enforceSchema="false")
+    raw = spark.read.options(**options).schema(text_schema).csv(path)
+
+    def text(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+
+    return raw.select([_cast(text(f.name), f.dataType).alias(f.name) for f in struct.fields])
 
 
 def load_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

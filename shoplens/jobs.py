@@ -20,6 +20,7 @@ from .plans import leads as ld
 from .plans import pipelines as pl
 from .plans import profiling as pf
 from .plans import revenue as rv
+from .plans import segments as sg
 from .plans import validation as va
 from .session import work_path
 from .sources import csv as csv_io
@@ -396,6 +397,10 @@ def approx_order_value_percentiles(spark: SparkSession, tables_dir: str) -> Data
     return rv.approx_order_value_percentiles(_t(spark, tables_dir).order_feed)
 
 
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sg.customer_rfm_segments(_t(spark, tables_dir).order_feed)
+
+
 # Catalogue.
 
 

@@ -61,8 +61,12 @@ def revenue_change(feed: DataFrame, grain: str = "month", threshold: float = 10.
     return out.select("period", "revenue", "change", "pct_change", flag.alias("flag"))
 
 
-def _attribution(rows: DataFrame, label: str, before: str, after: str) -> DataFrame:
-    """``rows`` carry (``label``, month, amount); compare two months per label."""
+def compare_months(rows: DataFrame, label: str, before: str, after: str) -> DataFrame:
+    """Per ``label`` value: amounts in two months, their change and its share of the total change.
+
+    ``rows`` carry (``label``, month, amount).  The share is a window over the
+    per-label aggregate, whose size is the number of labels.
+    """
     b, a = F.lit(before).cast("date"), F.lit(after).cast("date")
     per = (
         rows.where(F.col("month").isin(b, a))
@@ -77,11 +81,12 @@ def _attribution(rows: DataFrame, label: str, before: str, after: str) -> DataFr
     return per.withColumn("share", F.when(total != 0, F.col("change") / total))
 
 
-def _month_param(m: str) -> str:
+def month_param(m: str) -> str:
+    """'2024-09' or '2024-09-01' as the month's first day."""
     return m if len(m) == 10 else f"{m}-01"
 
 
-def revenue_attribution(feed: DataFrame, before: str = "2024-09", after: str = "2024-10") -> DataFrame:
+def revenuecompare_months(feed: DataFrame, before: str = "2024-09", after: str = "2024-10") -> DataFrame:
     """Each traffic source's contribution to the revenue change between two months."""
     rows = dated_orders(feed, "traffic_source").select(
         F.when(norm_label("traffic_source").isNull(), F.lit("unknown"))
@@ -90,7 +95,7 @@ def revenue_attribution(feed: DataFrame, before: str = "2024-09", after: str = "
         month_start("day").alias("month"),
         F.col("total_amount").alias("amount"),
     )
-    return _attribution(rows, "value", _month_param(before), _month_param(after)).select(
+    return compare_months(rows, "value", month_param(before), month_param(after)).select(
         "value", "revenue_before", "revenue_after", "change", "share"
     )
 

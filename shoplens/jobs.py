@@ -396,6 +396,10 @@ def approx_order_value_percentiles(spark: SparkSession, tables_dir: str) -> Data
     return rv.approx_order_value_percentiles(_t(spark, tables_dir).order_feed)
 
 
+def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.repeat_purchase_intervals(_t(spark, tables_dir).order_feed)
+
+
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.customer_rfm_segments(_t(spark, tables_dir).order_feed)
 
@@ -426,3 +430,7 @@ def category_revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.approx_top_products(_t(spark, tables_dir).order_items)
 
+
+def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cat.product_return_rates(t.order_items, t.order_feed, t.products, t.categories)

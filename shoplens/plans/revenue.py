@@ -220,6 +220,46 @@ def approx_order_value_percentiles(feed: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+def repeat_purchase_intervals(feed: DataFrame) -> DataFrame:
+    """Per first-order month: customers, repeat customers, gaps between orders, mean and longest gap.
+
+    Orders are first reduced to one row per (customer, day) with the number of
+    orders that day, so the per-customer window holds at most one row per
+    calendar day however many orders a key account places.  Orders on the same
+    day are gaps of 0 days; the gaps of a customer add up to the days between
+    its first and last order.
+    """
+    days = (
+        dated_orders(feed)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    per_customer = gaps.groupBy("customer_id").agg(
+        month_start(F.min("day")).alias("cohort"),
+        F.sum("n").alias("orders"),
+        F.datediff(F.max("day"), F.min("day")).alias("span"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest"),
+    )
+    per_cohort = per_customer.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("orders") > 1).alias("repeat_customers"),
+        (F.sum("orders") - F.count(F.lit(1))).alias("intervals"),
+        F.sum("span").alias("span_days"),
+        F.max(F.when(F.col("orders") > 1, F.col("longest"))).cast("long").alias("max_days"),
+    )
+    return per_cohort.select(
+        "cohort",
+        "customers",
+        "repeat_customers",
+        F.col("intervals").cast("long").alias("intervals"),
+        F.when(F.col("intervals") > 0, F.col("span_days") / F.col("intervals")).alias("avg_days"),
+        "max_days",
+    )
+
+
 # Reference SQL (DuckDB) for the revenue questions.
 _W = "WITH " + CURRENT_ORDERS_SQL + ", dated AS (SELECT * FROM orders WHERE day IS NOT NULL)\n"
 
@@ -309,3 +349,17 @@ SELECT month, status, orders, revenue, orders / sum(orders) OVER (PARTITION BY m
     sum(total_amount) AS revenue
   FROM dated GROUP BY 1, 2)
 """
+
+REPEAT_PURCHASE_INTERVALS_SQL = _W + """
+, o AS (SELECT customer_id, day FROM dated WHERE customer_id IS NOT NULL),
+g AS (SELECT customer_id, day, datediff('day', lag(day) OVER (PARTITION BY customer_id ORDER BY day), day) AS gap
+      FROM o),
+c AS (SELECT customer_id, CAST(date_trunc('month', min(day)) AS DATE) AS cohort, count(*) AS orders,
+        datediff('day', min(day), max(day)) AS span, coalesce(max(gap), 0) AS longest
+      FROM g GROUP BY customer_id)
+SELECT cohort, count(*) AS customers, count(*) FILTER (WHERE orders > 1) AS repeat_customers,
+  sum(orders) - count(*) AS intervals,
+  CASE WHEN sum(orders) - count(*) > 0 THEN sum(span) / (sum(orders) - count(*)) END AS avg_days,
+  max(longest) FILTER (WHERE orders > 1) AS max_days
+FROM c GROUP BY cohort
+"""

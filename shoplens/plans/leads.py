@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.contact import decimal_value
 from ..functions.dates import ymd_date
-from ..functions.text import has_text, is_missing, missing_sql, norm_label, null_if_missing, strip_sql, strip_ws
+from ..functions.text import has_text, missing_sql, norm_label, null_if_missing, strip_sql, strip_ws
 from ..operators.ranking import first_per_key
 
 # The 13 text columns of a lead file, in file order.

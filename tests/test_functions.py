@@ -1,4 +1,4 @@
-"""Column expressions: parsing, phones, emails, rounding and white space."""
+"""Column expressions: parsing, phones, emails, rounding and white space (all values made up)."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Reusable operators: current orders, top-1 per key, global numbering, components."""
+"""Reusable operators: current orders, top-1 per key, global numbering, components (made-up rows)."""
 
 import datetime as dt
 import random

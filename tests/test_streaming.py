@@ -1,4 +1,4 @@
-"""Streaming jobs over landed files built by the test: restart, replay and late rows."""
+"""Streaming jobs over landed files built by the test (orders and leads made up): restart, replay, late rows."""
 
 import datetime as dt
 import os

@@ -95,7 +95,7 @@ def month_start(day: str | Column = "day") -> Column:
 
 
 # Reference SQL (DuckDB) for the current order of every order_id and its day; shared by
-# the reference queries of order-based plans (a CTE list: cur, orders).
+# the reference SQL of order-based plans (a CTE list: cur, orders).
 CURRENT_ORDERS_SQL = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (

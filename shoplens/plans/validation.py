@@ -14,7 +14,7 @@ from ..functions.dates import iso_date
 from ..functions.text import NA_SQL, NA_TOKENS, is_missing, is_padded, missing_sql, strip_sql, strip_ws
 from .leads import CLEANED_LEADS_CTE_SQL, LEAD_COLUMNS, age_out_of_range, numeric_age
 
-# The lead contract: the 13 columns, the ones that may not be missing, the gender
+# The lead column rules: the 13 columns, the ones that may not be missing, the gender
 # codes and the date shape.
 REQUIRED_LEAD_COLUMNS = ["location", "country", "date_joined", "lead_source", "is_subscribed"]
 GENDER_CODES = ["M", "F", "Other"]
@@ -36,7 +36,7 @@ def _age(df: DataFrame) -> Column:
 
 
 def lead_rule_counts(df: DataFrame) -> DataFrame:
-    """``column, rule, failures`` for every rule of the lead contract, zero counts included."""
+    """``column, rule, failures`` for every lead column rule, zero counts included."""
     present = set(df.columns)
     ids: list[tuple[str, str]] = []
     aggs: list[Column] = []
@@ -77,7 +77,7 @@ def validate_leads(df: DataFrame) -> DataFrame:
 
 
 def check_lead_columns(df: DataFrame) -> DataFrame:
-    """``column, present, type_ok`` for each contract column.
+    """``column, present, type_ok`` for each of the 13 lead columns.
 
     Text columns must be strings; ``age`` must be numeric with whole values, which
     is the only rule that reads values (one aggregate, only when age is numeric).

@@ -75,9 +75,10 @@ def read_csv(
 
     Spark binds every file by the first file's header, so files whose columns come
     in another order would mix up values.  Here the files are read without a
-    header: each file's first record (its smallest row id) is its header, and
-    every column is looked up by name in the header of its own file.  That costs
-    one small aggregate, one row per file, which is broadcast.
+    header: each file's first record is its header, and every column is looked
+    up by name in the header of its own file.  That costs one small aggregate,
+    one row per file, which is broadcast.  With ``multi_line=False`` large files
+    are split across tasks; fields must then hold no line breaks.
 
     ``schema`` names the wanted columns and types; without it, every column of
     the first layout comes back as text.  Fields that are empty or, with
@@ -93,10 +94,14 @@ def read_csv(
     struct = _as_struct(schema) if schema is not None else None
     if not raw.columns or not raw.inputFiles():
         return spark.createDataFrame([], struct or T.StructType([]))
+    # A file's header is the first record of its split at offset 0: Spark may pack
+    # a file's splits into partitions in any order, but rows within one split keep
+    # their file order, and so their increasing row ids.
     tagged = raw.select(
         F.array(*[F.col(c) for c in raw.columns]).alias("fields"),
         F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("row_id"),
+        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"))
+        .alias("row_id"),
     )
     headers = tagged.groupBy("file").agg(
         F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id")

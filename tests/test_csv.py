@@ -61,3 +61,20 @@ def test_load_orders_parses_only_iso_dates(spark, tmp_path):
     assert rows[2].order_date is None and rows[3].order_date is None
     with pytest.raises(OrderDateError):
         load_orders(spark, str(p), strict=True)
+
+
+def test_split_files_keep_their_headers(spark, tmp_path):
+    folder = tmp_path / "big.csv"
+    folder.mkdir()
+    body = "".join(f"SKU-{i},name {i},CG01,{i},1\n" for i in range(3000))
+    (folder / "a.csv").write_text("product_id,name,category_id,base_price,cost\n" + body)
+    (folder / "b.csv").write_text("cost,base_price,category_id,name,product_id\n" + "1,5,CG02,other,SKU-X\n" * 500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_csv(spark, str(folder), SCHEMAS["products"], multi_line=False)
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3500
+    assert sum(1 for r in rows if r.product_id == "SKU-X" and r.base_price == 5 and r.category_id == "CG02") == 500
+    assert sorted(r.base_price for r in rows if r.product_id != "SKU-X") == list(range(3000))

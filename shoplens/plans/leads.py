@@ -166,12 +166,9 @@ def drop_reasons(df: DataFrame) -> DataFrame:
     row that reaches the deduplication step are duplicates of it, so they belong
     to ``duplicate_email`` (counted in ``extra_duplicates``).
     """
-    rows = (
-        df.groupBy("source_file", "line_no")
-        .agg(F.any_value(F.struct(*[c for c in df.columns if c not in ("source_file", "line_no")])).alias("r"),
-             F.count(F.lit(1)).alias("copies"))
-        .select("source_file", "line_no", "r.*", "copies")
-    )
+    # Rows equal in (source_file, line_no) are copies, so grouping on every column
+    # counts them; text group keys keep this a hash aggregate.
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     rows = null_missing_text(rows)
     age = numeric_age("age")
     early = (

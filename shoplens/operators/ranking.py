@@ -72,3 +72,12 @@ def number_rows(
         .withColumn(name, F.col("__offset") + F.col("__idx") + F.lit(1))
         .drop("__range", "__idx", "__offset")
     )
+
+
+def restore_input_order(df: DataFrame, order: list[str], drop: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` sorted by its input-order columns, helper columns removed.
+
+    A global sort: Spark range-partitions on ``order`` and sorts each range, so
+    no single task holds the table.
+    """
+    return df.orderBy(*order).drop(*drop)

@@ -15,7 +15,7 @@ from ..functions.contact import email_valid, normalize_email, standard_phone
 from ..functions.dates import parse_date_any
 from ..functions.text import is_blank, strip_sql
 from ..operators.orders import CURRENT_ORDERS_SQL, orders_with_day
-from ..operators.ranking import first_per_key, number_rows
+from ..operators.ranking import first_per_key, number_rows, restore_input_order
 
 SENTINEL_AGES = [-1, 0, 150, 999]
 DEFAULT_COUNTRY_CODE = "91"
@@ -42,6 +42,11 @@ def dedup_customers_by_email(customers: DataFrame) -> DataFrame:
     return number_rows(best_customer_per_email(customers), [F.asc("customer_id")], "position")
 
 
+def remove_duplicates(customers: DataFrame) -> DataFrame:
+    """Deduplicated customers (see :func:`best_customer_per_email`) back in input order, columns unchanged."""
+    return restore_input_order(best_customer_per_email(customers), ["customer_id"])
+
+
 def parse_signup_dates(customers: DataFrame, cols: list[str] = DATE_COLUMNS) -> DataFrame:
     """Date text columns as DATE under the first layout that parses; others become NULL."""
     return customers.withColumns({c: parse_date_any(c) for c in cols if c in customers.columns})

@@ -43,6 +43,10 @@ def clean_leads_file(spark: SparkSession, input_path: str, output_path: str) ->
     return {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
 
 
+clean_customer_data = clean_leads_file
+"""The lead cleaning job under the name used for the raw marketing customer file."""
+
+
 def read_clean_leads(spark: SparkSession, path: str) -> DataFrame:
     """Read back the output of :func:`clean_leads_file` with its types."""
     return read_written_csv(spark, path, CLEAN_LEADS_SCHEMA)

@@ -76,6 +76,10 @@ def validate_leads(df: DataFrame) -> DataFrame:
     return df
 
 
+validate_customers = validate_leads
+"""The lead-table check under the name used for the raw marketing customer file."""
+
+
 def check_lead_columns(df: DataFrame) -> DataFrame:
     """``column, present, type_ok`` for each of the 13 lead columns.
 

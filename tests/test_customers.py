@@ -69,3 +69,10 @@ def test_identity_links_are_transitive(spark):
     ]
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in resolve_customer_identities(frame(spark, rows)).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}
+
+
+def test_remove_duplicates_restores_input_order(spark):
+    rows = [cust(5, "a@x.com", 1), cust(2, "b@x.com", 1), cust(9, "A@X.com", 3), cust(1, "c@x.com", 0)]
+    out = cu.remove_duplicates(frame(spark, rows).repartition(3))
+    assert [r.customer_id for r in out.collect()] == [1, 2, 9]
+    assert out.columns == frame(spark, rows).columns

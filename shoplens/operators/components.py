@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node, component`` for every node with a key; component = smallest node id it reaches.
@@ -30,6 +32,7 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     Joins on the key side may meet a very large key; adaptive execution splits
     such skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
     """
+    ensure_checkpoint_dir(memberships.sparkSession)
     edges = (
         memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
         .where(F.col("key").isNotNull() & F.col("node").isNotNull())

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def first_per_key(df: DataFrame, key: Column | str, order: list[Column]) -> DataFrame:
     """One row per distinct ``key`` value: the row that sorts first by ``order``.
@@ -48,6 +50,7 @@ def number_rows(
     per range, gives each range's offset.  Only that small table is broadcast.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)

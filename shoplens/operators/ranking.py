@@ -5,7 +5,7 @@ Both tools avoid the two classic traps of deduplication and ranking at scale:
 - A window partitioned by the key sends every row of a key to one task, so a
   hot key (all customers without an email, one key account) becomes one huge
   sort.  :func:`first_per_key` instead takes the minimum of a struct whose first
-  fields are the sort key: a hash aggregate that combines map-side, so each task
+  fields are the sort key: an aggregate that combines map-side, so each task
   ships at most one candidate per key.
 - ``row_number()`` over an unpartitioned window moves the whole table into one
   task.  :func:`number_rows` range-partitions by the order instead, numbers the

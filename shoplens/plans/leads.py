@@ -16,7 +16,7 @@ column is absent (only ``full_name`` is required):
 Deduplicating before the date check is deliberate: the first row of an email
 decides, even when its own date later fails and so removes a valid twin.
 
-Deduplication is a top-1-per-key hash aggregate, not a window, so the large
+Deduplication is a top-1-per-key aggregate, not a window, so the large
 group of rows without an email never lands in one task.
 """
 

@@ -106,7 +106,11 @@ def read_csv(
     headers = tagged.groupBy("file").agg(
         F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id")
     )
-    layouts = [r["header"] for r in headers.select("header").distinct().collect()]
+    # One row per distinct header layout, with the first file (by path) that uses it.
+    layouts = [
+        r["header"]
+        for r in headers.groupBy("header").agg(F.min("file").alias("first")).orderBy("first").collect()
+    ]
     names = [f.name for f in struct.fields] if struct else [n for n in layouts[0] if n is not None]
     for layout in layouts:
         lacking = [n for n in names if n not in layout]

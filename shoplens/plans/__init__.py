@@ -1,0 +1 @@
+"""The business questions, one function per question over DataFrames."""

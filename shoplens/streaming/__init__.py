@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming over landed files."""

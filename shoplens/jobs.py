@@ -400,6 +400,11 @@ def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     return rv.repeat_purchase_intervals(_t(spark, tables_dir).order_feed)
 
 
+def lead_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return sg.lead_source_conversion(t.leads, t.customers, t.order_feed)
+
+
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.customer_rfm_segments(_t(spark, tables_dir).order_feed)
 

@@ -25,6 +25,7 @@ MODULES = [
     "shoplens.plans.revenue",
     "shoplens.plans.catalog",
     "shoplens.plans.identity",
+    "shoplens.plans.segments",
     "shoplens.sources.loaders",
     "shoplens.sources.csv",
 ]

@@ -17,9 +17,13 @@ from ..functions.text import is_blank, strip_sql
 from ..operators.orders import CURRENT_ORDERS_SQL, orders_with_day
 from ..operators.ranking import first_per_key, number_rows, restore_input_order
 
+# Placeholder ages the CRM uses for "unknown".
 SENTINEL_AGES = [-1, 0, 150, 999]
+# Country calling code of the shop's phone numbers (India).
 DEFAULT_COUNTRY_CODE = "91"
+# Fill value for a missing gender.
 DEFAULT_GENDER_FILL = "Unknown"
+# Customer columns that hold dates as text.
 DATE_COLUMNS = ["signup_date", "last_order_date"]
 
 

@@ -39,11 +39,13 @@ LEAD_COLUMNS = [
 # Columns giving the input order of landed lead rows.
 INPUT_ORDER = ["received_at", "source_file", "line_no"]
 
+# Plausible ages, both ends included.
 AGE_RANGE = (0, 120)
 
 # Columns of the cleaned lead output.
 CLEAN_COLUMNS = ["source_file", "line_no"] + LEAD_COLUMNS
 
+# Names of the cleaning steps that drop rows, in their order.
 STEPS = ["blank_name", "bad_age", "bad_email", "duplicate_email", "bad_date"]
 
 

@@ -22,6 +22,7 @@ CLEAN_LEADS_SCHEMA = (
     "utm_campaign STRING, utm_medium STRING, notes STRING, is_subscribed STRING"
 )
 
+# Why a feed row cannot be loaded, in the order the reasons are tested.
 QUARANTINE_REASONS = ["missing_date", "bad_date", "missing_total", "negative_total"]
 
 

@@ -15,7 +15,9 @@ from ..functions.dates import parse_date
 from ..functions.metrics import percent
 from ..functions.text import WS_CLASS, WS_SQL, is_blank, strip_sql, strip_ws
 
+# Numeric customer measures that the profile describes.
 MEASURE_COLUMNS = ["age", "total_orders", "total_spent", "avg_order_value"]
+# Age values that look like placeholders rather than ages.
 SUSPECT_AGES = [-1, 0, 150, 999]
 
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -176,6 +178,7 @@ def profile_extremes(df: DataFrame, cols: list[str] = MEASURE_COLUMNS, k: int =
     )
 
 
+# Phone layouts, in the order they are tested (first match wins).
 PHONE_FORMATS = ["missing", "extension", "parentheses", "international", "local"]
 
 
@@ -210,6 +213,7 @@ def email_quality_counts(df: DataFrame, col: str = "email") -> DataFrame:
     )
 
 
+# Date layouts tried on text date columns (see functions.dates.DATE_FORMATS).
 CANDIDATE_FORMATS = ["YYYY-MM-DD", "YYYY-M-D", "DD/MM/YYYY", "MM/DD/YYYY", "YYYY/MM/DD"]
 
 

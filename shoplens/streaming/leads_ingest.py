@@ -79,6 +79,15 @@ class LeadBatchWriter:
         self.tables = tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is used by the cleaning and by the per-file counts; keep it
+        # for the duration of the batch instead of reading its files twice.
+        batch = batch.persist()
+        try:
+            self._write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bid = F.lit(batch_id).cast("long")
         rows = null_missing_text(batch)

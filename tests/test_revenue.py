@@ -95,3 +95,32 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = rounded(rv.monthly_active_customers(base))
     b = rounded(rv.monthly_active_customers(base.repartition(7, F.rand(3))))
     assert a == b
+
+
+def test_channel_rollup_keeps_null_type_apart_from_subtotal(spark):
+    from shoplens.plans.campaigns import campaign_kpis_by_channel
+
+    rows = [
+        ("C1", "n", " Email", "promo", dt.date(2024, 1, 1), None, 100, 50.0, 1000, 10, 2, 200.0),
+        ("C2", "n", "email", None, dt.date(2024, 1, 1), None, 100, 50.0, 0, 10, 0, 0.0),
+        ("C3", "n", "TikTok", "brand", dt.date(2024, 1, 1), None, 10, 5.0, 100, 1, 1, 7.0),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["marketing_campaigns"])
+    got = {(r.level, r.channel, r.campaign_type): (r.campaigns, r.ctr, r.roas, r.cpa)
+           for r in campaign_kpis_by_channel(df).collect()}
+    assert got[("type", "email", None)] == (1, None, 0.0, None)
+    assert got[("type", "email", "promo")] == (1, 1.0, 4.0, 25.0)
+    assert got[("channel", "email", None)] == (2, 2.0, 2.0, 50.0)
+    assert got[("all", None, None)] == (3, 1.91, 1.97, 35.0)
+    assert len(got) == 6
+
+
+def test_quarter_and_year_grains(spark):
+    df = feed(spark, [(1, 1, "2024-02-29", 10.0, "placed", None), (2, 1, "2024-05-01", 5.0, "placed", None),
+                      (3, 1, "2023-12-31", 1.0, "placed", None)])
+    quarters = [str(r.period) for r in rv.revenue_trend(df, "quarter").orderBy("period").collect()]
+    years = [(str(r.period), r.orders) for r in rv.revenue_trend(df, "year").orderBy("period").collect()]
+    assert quarters == ["2023-10-01", "2024-01-01", "2024-04-01"]
+    assert years == [("2023-01-01", 1), ("2024-01-01", 2)]
+    change = [(str(r.period), r.revenue) for r in rv.revenue_change(df, "quarter").orderBy("period").collect()]
+    assert change == [("2023-10-01", 1.0), ("2024-01-01", 10.0), ("2024-04-01", 5.0)]

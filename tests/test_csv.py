@@ -78,3 +78,10 @@ def test_split_files_keep_their_headers(spark, tmp_path):
     assert len(rows) == 3500
     assert sum(1 for r in rows if r.product_id == "SKU-X" and r.base_price == 5 and r.category_id == "CG02") == 500
     assert sorted(r.base_price for r in rows if r.product_id != "SKU-X") == list(range(3000))
+
+
+def test_file_lacking_a_column_fails_clearly(spark, tmp_path):
+    p = tmp_path / "short.csv"
+    p.write_text("product_id,name,base_price,cost\nSKU-1,Cable,10,1\n")
+    with pytest.raises(ValueError, match="category_id"):
+        read_csv(spark, str(p), SCHEMAS["products"])

@@ -207,3 +207,11 @@ def test_column_check_accepts_whole_numeric_age(spark):
     assert checks["age"] == (True, True)
     raw = {r.column: r.type_ok for r in check_lead_columns(frame(spark, [lead(0)])).collect()}
     assert raw["age"] is False and raw["notes"] is True
+
+
+def test_cleaning_its_own_output_keeps_every_row(spark, sf001):
+    from shoplens.sources.tables import read_table
+
+    once = ld.clean_leads(read_table(spark, sf001, "leads"))
+    again = ld.clean_leads(once.withColumn("received_at", F.lit(T0)))
+    assert again.count() == once.count() > 0

@@ -3,19 +3,16 @@
 Input is a membership table ``(node, key)``: two nodes are linked when they hold
 the same key, and components are taken transitively.  Pairing every two members
 of a key would grow quadratically with the largest group (a shared test email,
-a junk phone), so the graph is kept bipartite instead: nodes and keys, with one
-edge per membership.
-
-Each round sends labels across the edges twice, both as ``min`` aggregates that
-combine map-side: every key takes the smallest label of its nodes, then every
-node the smallest label of its keys.  Then every node also takes the label of
-its label's node (pointer jumping), which halves long chains each round, so the
-number of rounds grows with the logarithm of the component diameter rather
-than the diameter.  Labels start as the node ids, are always ids of nodes in
-the same component and only decrease, so they converge to the smallest node id
-of each component.  Every round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and survives lost executors;
-the loop ends when no label changes, with no cap that could stop it early.
+a junk phone), so each key links its members to its smallest member only.  Keys
+that a single node holds link nothing and are dropped before the loop.
+
+The loop turns the links into stars, each centred on the smallest node of its
+component.  One pass links every node's larger neighbours to its smallest one, the
+next links its smaller neighbours likewise.  Both keep components intact and never
+add links, and the number of rounds grows with the logarithm of the component's
+size, not with its diameter.  Every round is written to the shared
+checkpoint folder, which cuts the lineage and survives lost executors; the loop
+ends when a round changes nothing, with no cap that could stop it early.
 """
 
 from __future__ import annotations
@@ -23,39 +20,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import written
 
 
 def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node, component`` for every node with a key; component = smallest node id it reaches.
 
-    Joins on the key side may meet a very large key; adaptive execution splits
-    such skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+    Rows with a null node or key are ignored.  Joins may meet a very large star;
+    adaptive execution splits such skewed partitions
+    (``spark.sql.adaptive.skewJoin.enabled``).
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
-    edges = (
-        memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
-        .where(F.col("key").isNotNull() & F.col("node").isNotNull())
-        .distinct()
-        .checkpoint()
+    members = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).dropna()
+    heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    shared = heads.where("head < last").drop("last")
+    links = members.join(shared, "key").where("node > head").select("node", "head")
+    centres = star_centres(links).withColumnRenamed("head", "component")
+    nodes = members.select("node").distinct()
+    return nodes.join(centres, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component")
     )
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    while True:
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        hop = edges.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("label"))
-        parents = hop.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        new = (
-            hop.join(parents, "label", "left")
-            .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+
+
+def star_centres(links: DataFrame) -> DataFrame:
+    """``node, head`` for every linked node but the smallest of its component, which is ``head``.
+
+    ``links`` holds pairs ``(node, head)`` with ``node > head``; repeated pairs do no harm.
+    """
+    links = written(links.select("node", "head").distinct(), "links")
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.union(links.select("head", "node"))
+        smallest = both.groupBy("node").agg(F.min("head").alias("low"))
+        smallest = smallest.withColumn("low", F.least("node", "low"))
+        larger = both.where("head > node").join(smallest, "node").select(F.col("head").alias("node"), F.col("low").alias("head"))
+        larger = larger.where("node > head").distinct()
+        lowest = larger.groupBy("node").agg(F.min("head").alias("low"))
+        inner = larger.join(lowest, "node").where("head > low").select(F.col("head").alias("node"), F.col("low").alias("head"))
+        links = written(lowest.withColumnRenamed("low", "head").union(inner).distinct(), "links")
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    return links
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Number of links and a checksum of the set, to see whether a round changed anything."""
+    row = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "head")).alias("x")).first()
+    return row["n"], row["x"]

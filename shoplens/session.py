@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,20 +69,55 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when none is set.
+    """Return the checkpoint folder, creating a temporary one only for a one-machine session.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; that setting always
-    wins.  Only an unconfigured (local, test) session gets a fresh temporary folder.
+    A cluster names a folder that all its machines share in ``spark.checkpoint.dir``;
+    that setting always wins.  Without it, a ``local[...]`` session gets a fresh
+    temporary folder.  On any other master this raises ``ValueError``: executors
+    would write to their own disks and later reads would miss those files.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
+        configured = unshared_folder(context.master)
         spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if not (context.getCheckpointDir() or "").startswith(configured):
+        context.setCheckpointDir(configured)
     return configured
 
 
+def unshared_folder(master: str) -> str:
+    """A new temporary folder, if the session runs on this machine only."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder shared by all machines of {master}")
+    return tempfile.mkdtemp(prefix="shoplens-ckpt-")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the shared checkpoint folder for one job's output."""
+    """A fresh, unique folder path under the shared checkpoint folder for one job's files.
+
+    The folder is removed when this Python process ends.
+    """
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
+    if context._jsc is None or context._jsc.sc().isStopped():
+        return
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage like a checkpoint, but computes ``df`` only once and keeps it
+    compressed; lost executors do not lose it.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import language_id, simhash_dedup
+from . import language_id, personal_data, sequence_packing, simhash_dedup, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document."""
     return simhash_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: how many words of each document the mix takes."""
+    return source_mixing.words_taken(_table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"))

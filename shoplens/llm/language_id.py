@@ -27,8 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .batches import numpy_of, texts_of
+from .batches import texts_of
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (2, 3, 4)
@@ -223,13 +224,12 @@ def score_texts(model: LanguageFilter, texts: list[str]) -> tuple[list[str], np.
     return names, np.where(total > 0, np.clip(share.max(axis=1), 0, 1), 0.0)
 
 
-def predict(docs: DataFrame, model: LanguageFilter, text: Column | str = "text", **keep: Column | str) -> DataFrame:
-    """``lang_pred`` and ``score`` for every row, beside the columns named in ``keep``.
+def predict(docs: DataFrame, model: LanguageFilter, text: str = "text", **keep: Column) -> DataFrame:
+    """``lang_pred`` and ``score`` for every row, after the columns named in ``keep``.
 
-    ``keep`` maps result names to columns of ``docs``; no other column is read.
+    ``keep`` maps result names to expressions over ``docs``; no other column is read.
     """
-    text_col = F.col(text) if isinstance(text, str) else text
-    rows = docs.select(text_col.alias("text"), *[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in keep.items()])
+    rows = docs.select(F.col(text).cast("string").alias("text"), *[c.alias(n) for n, c in keep.items()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [*keep, "lang_pred", "score"]
 
@@ -241,8 +241,8 @@ def predict(docs: DataFrame, model: LanguageFilter, text: Column | str = "text",
                 names=columns,
             )
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(label, f"{kept}{', ' if kept else ''}lang_pred string, score double")
+    fields = rows.schema.fields[1:] + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return rows.mapInArrow(label, T.StructType(fields))
 
 
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
@@ -253,4 +253,21 @@ def held_out(key: str = "doc_id", folds: int = 5) -> Column:
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score``: train on all folds but one, predict every document."""
     model = train(docs.where(~held_out()))
-    return predict(docs, model, doc_id="doc_id", held_out=held_out())
+    return predict(docs, model, doc_id=F.col("doc_id"), held_out=held_out())
+
+
+def keep_known_languages(docs: DataFrame, text: str = "text", language: str = "lang", min_score: float = 0.1) -> DataFrame:
+    """``docs`` without the rows that are in none of the languages of its labelled rows.
+
+    A row goes if its text has no letter or if less than ``min_score`` of its n-grams occur
+    in its best language.  Rows without a label get the predicted one.  Without any
+    labelled row nothing can be judged, and every row with a letter stays.
+    """
+    model = train(docs, text, language)
+    rows = predict(docs, model, text, row=F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
+    if model.languages:
+        kept = rows.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    else:
+        kept = rows.where(F.col("row")[text].rlike(r"\p{L}"))
+    label = F.coalesce(F.col("row")[language], F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
+    return kept.select(*[(label if c == language else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -199,3 +199,15 @@ def near_duplicate_groups(
     return marked.join(groups, "fp").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with only the document of the smallest key of each near-duplicate group.
+
+    Of rows that repeat a key and its fingerprint, one stays.  Options as in
+    :func:`near_duplicate_groups`.
+    """
+    groups = near_duplicate_groups(docs, text, key, **options)
+    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__key")).distinct()
+    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+    return rows.withColumn("__text", F.xxhash64(F.col(text))).dropDuplicates([key, "__text"]).drop("__text")

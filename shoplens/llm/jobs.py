@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import language_id, personal_data, sequence_packing, simhash_dedup, source_mixing
+from . import (
+    embedding_dedup,
+    html_extraction,
+    language_id,
+    personal_data,
+    sequence_packing,
+    simhash_dedup,
+    source_mixing,
+    token_files,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +43,18 @@ def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: near-duplicate groups of all embeddings."""
+    return embedding_dedup.link_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_in_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, read back from its token files."""
+    return token_files.tokenize_to_files(_table(spark, tables_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the main text of every page."""
+    return html_extraction.extract_main_text(_table(spark, tables_dir, "pages"))

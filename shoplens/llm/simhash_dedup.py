@@ -118,13 +118,13 @@ def stars(fps: np.ndarray, left: np.ndarray, right: np.ndarray, max_bits: int) -
         i, j = np.nonzero(near)
         i, j = rows[i], right[j]
         apart = i != j
-        close.append(_forest(i[apart], j[apart]))
+        close.append(star_links(i[apart], j[apart]))
     i, j = (np.concatenate(x) for x in zip(*close, strict=True)) if close else (np.zeros(0, int), np.zeros(0, int))
-    i, j = _forest(i, j)
+    i, j = star_links(i, j)
     return list(zip(fps[i].tolist(), fps[j].tolist(), strict=True))
 
 
-def _forest(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def star_links(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same connected sets as the links ``i - j``, each as a star around its smallest position."""
     if not len(i):
         return i, j

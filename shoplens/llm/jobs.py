@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import (
+    bm25_search,
     embedding_dedup,
     html_extraction,
     language_id,
+    passage_dedup,
     personal_data,
     sequence_packing,
     simhash_dedup,
@@ -58,3 +61,15 @@ def documents_in_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of every page."""
     return html_extraction.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``query_id, rank, doc_id, score``: the ten best matches for the whole text of every fiftieth document."""
+    docs = _table(spark, tables_dir, "documents")
+    queries = docs.where(bm25_search.every_fiftieth("doc_id")).select(F.col("doc_id").alias("query_id"), "text")
+    return bm25_search.search(docs, queries)
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, exactly or nearly."""
+    return passage_dedup.repeated_passages(_table(spark, tables_dir, "documents"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .text import WS_CLASS, col_, strip_ws
 
 # An optionally signed decimal number and nothing else: 28, -1, 28.5.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decimal_value(c: str | Column) -> Column:
@@ -25,7 +25,7 @@ def standard_phone(c: str | Column, country_code: str = "91") -> Column:
     it to its own output gives the same value.
     """
     c = col_(c)
-    digits = F.regexp_replace(F.regexp_replace(c, "[xX].*$", ""), "[^0-9]", "")
+    digits = F.regexp_replace(F.regexp_replace(c, "(?s)[xX].*", ""), "[^0-9]", "")
     n = F.length(digits)
     cc_len = len(country_code)
     national = (
@@ -43,7 +43,7 @@ def normalize_email(c: str | Column) -> Column:
 
 # One '@' with something before it, no white space, and at least two non-empty
 # dot-separated labels after it.
-_EMAIL_RE = r"^[^@]+@[^@.]+(\.[^@.]+)+$"
+_EMAIL_RE = r"^[^@]+@[^@.]+(\.[^@.]+)+\z"
 
 
 def email_valid(normalized: str | Column) -> Column:

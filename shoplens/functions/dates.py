@@ -16,11 +16,11 @@ from .text import col_
 # Candidate layouts for dates held as text: layout name, anchored shape regex and
 # the Spark datetime pattern that builds the date.
 DATE_FORMATS = {
-    "YYYY-MM-DD": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    "YYYY-M-D": (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    "DD/MM/YYYY": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
-    "MM/DD/YYYY": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    "YYYY/MM/DD": (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
+    "YYYY-MM-DD": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    "YYYY-M-D": (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    "DD/MM/YYYY": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),
+    "MM/DD/YYYY": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    "YYYY/MM/DD": (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
 }
 
 # Order used to read customer date columns: the first layout that parses wins.
@@ -53,4 +53,4 @@ def iso_date_prefix(c: str | Column) -> Column:
     """DATE of a text that starts with a valid YYYY-MM-DD date, optionally followed by a space and more."""
     c = col_(c)
     head = F.substring(c, 1, 10)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?\z"), F.try_to_date(head, "yyyy-MM-dd"))

@@ -49,8 +49,11 @@ CLEAN_COLUMNS = ["source_file", "line_no"] + LEAD_COLUMNS
 STEPS = ["blank_name", "bad_age", "bad_email", "duplicate_email", "bad_date"]
 
 
-def _order_cols(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in INPUT_ORDER if c in df.columns]
+def _order_cols(df: DataFrame, order: list[str]) -> list[Column]:
+    lacking = [c for c in order if c not in df.columns]
+    if lacking:
+        raise ValueError(f"keeping the first row per key needs the input order; columns {lacking} are absent")
+    return [F.col(c) for c in order]
 
 
 def numeric_age(c: str | Column = "age") -> Column:
@@ -105,13 +108,12 @@ def filter_valid_join_date(df: DataFrame, col: str = "date_joined") -> DataFrame
     return df.where(ymd_date(col).isNotNull())
 
 
-def dedup_keep_first(df: DataFrame, key: str = "email_address", order: list[str] | None = None) -> DataFrame:
-    """First row in input order per exact key value; all missing keys form one group.
+def dedup_keep_first(df: DataFrame, key: str = "email_address", order: list[str] = INPUT_ORDER) -> DataFrame:
+    """First row in the order of the columns ``order`` per exact key value; all missing keys form one group.
 
     Exact repeats of a kept row are dropped too.  Values are returned unchanged.
     """
-    order_cols = [F.col(c) for c in order] if order else _order_cols(df)
-    return first_per_key(df, null_if_missing(key), order_cols)
+    return first_per_key(df, null_if_missing(key), _order_cols(df, order))
 
 
 def null_missing_text(df: DataFrame, cols: list[str] = LEAD_COLUMNS) -> DataFrame:
@@ -119,8 +121,11 @@ def null_missing_text(df: DataFrame, cols: list[str] = LEAD_COLUMNS) -> DataFram
     return df.withColumns({c: null_if_missing(c) for c, t in df.dtypes if c in cols and t == "string"})
 
 
-def clean_leads(df: DataFrame) -> DataFrame:
-    """All cleaning steps in order; returns ``source_file, line_no`` and the lead columns present."""
+def clean_leads(df: DataFrame, order: list[str] = INPUT_ORDER) -> DataFrame:
+    """All cleaning steps in order; returns ``source_file, line_no`` and the lead columns present.
+
+    With other ``order`` columns than the default, returns all columns but those.
+    """
     if "full_name" not in df.columns:
         raise ValueError("lead cleaning needs a full_name column")
     out = null_missing_text(df)
@@ -130,13 +135,15 @@ def clean_leads(df: DataFrame) -> DataFrame:
         out = filter_age_range(out)
     if "email_address" in out.columns:
         out = filter_valid_email(out)
-        out = dedup_keep_first(out)
+        out = dedup_keep_first(out, order=order)
     if "date_joined" in out.columns:
         out = filter_valid_join_date(out)
+    if order != INPUT_ORDER:
+        return out.drop(*order)
     return out.select(*[c for c in CLEAN_COLUMNS if c in out.columns])
 
 
-def observed_clean_leads(df: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+def observed_clean_leads(df: DataFrame, order: list[str] = INPUT_ORDER) -> tuple[DataFrame, Observation, Observation]:
     """``clean_leads`` with row counts observed on its input and output.
 
     The counts arrive with the first action on the returned DataFrame (the write),
@@ -144,7 +151,7 @@ def observed_clean_leads(df: DataFrame) -> tuple[DataFrame, Observation, Observa
     """
     before, after = Observation("rows_before"), Observation("rows_after")
     counted = df.observe(before, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_leads(counted).observe(after, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_leads(counted, order).observe(after, F.count(F.lit(1)).alias("rows"))
     return cleaned, before, after
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.csv import is_csv_path, open_reader, read_csv, read_written_csv, write_csv
+from ..sources.csv import PLACE, is_csv_path, open_reader, read_csv, read_written_csv, write_csv
 from ..sources.tables import SCHEMAS
 from .customers import impute_missing_gender, normalize_customers
-from .leads import observed_clean_leads
+from .leads import INPUT_ORDER, observed_clean_leads
 from .validation import GENDER_CODES, order_feed_reason
 
 # Types of the cleaned lead output.
@@ -26,20 +26,29 @@ CLEAN_LEADS_SCHEMA = (
 QUARANTINE_REASONS = ["missing_date", "bad_date", "missing_total", "negative_total"]
 
 
-def read_leads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed lead rows from CSV files (text columns, NA tokens as NULL) or a Parquet table."""
-    if is_csv_path(path):
-        return read_csv(spark, path, SCHEMAS["leads"])
-    return open_reader(spark, "parquet", [path])
+def read_leads(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Lead rows from CSV files or a Parquet table, and the columns that give their input order.
+
+    CSV rows that carry no landing columns are ordered by file name and place in the file.
+    """
+    if not is_csv_path(path):
+        return open_reader(spark, "parquet", [path]), INPUT_ORDER
+    rows = read_csv(spark, path, with_place=True)
+    if not set(INPUT_ORDER) <= set(rows.columns):
+        return rows, PLACE
+    landed = {"line_no": F.col("line_no").try_cast("bigint"), "received_at": F.col("received_at").try_cast("timestamp_ntz")}
+    return rows.drop(*PLACE).withColumns(landed), INPUT_ORDER
 
 
 def clean_leads_file(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:
-    """Clean landed leads and write the survivors as headed CSV to ``output_path``.
+    """Clean leads and write the survivors as headed CSV to ``output_path``.
 
+    The input needs a ``full_name`` column; steps whose column is absent are skipped.
     Earlier output at ``output_path`` is replaced.  Returns ``rows_before`` and
     ``rows_after``, observed while writing.
     """
-    cleaned, before, after = observed_clean_leads(read_leads(spark, input_path))
+    leads, order = read_leads(spark, input_path)
+    cleaned, before, after = observed_clean_leads(leads, order)
     write_csv(cleaned, output_path)
     return {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
 
@@ -48,9 +57,9 @@ clean_customer_data = clean_leads_file
 """The lead cleaning job under the name used for the raw marketing customer file."""
 
 
-def read_clean_leads(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_leads(spark: SparkSession, path: str, schema: str = CLEAN_LEADS_SCHEMA) -> DataFrame:
     """Read back the output of :func:`clean_leads_file` with its types."""
-    return read_written_csv(spark, path, CLEAN_LEADS_SCHEMA)
+    return read_written_csv(spark, path, schema)
 
 
 def quarantine_order_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -> dict[str, int]:

@@ -18,7 +18,7 @@ from .leads import CLEANED_LEADS_CTE_SQL, LEAD_COLUMNS, age_out_of_range, numeri
 # codes and the date shape.
 REQUIRED_LEAD_COLUMNS = ["location", "country", "date_joined", "lead_source", "is_subscribed"]
 GENDER_CODES = ["M", "F", "Other"]
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 class LeadValidationError(ValueError):

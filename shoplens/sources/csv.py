@@ -10,6 +10,10 @@ breaks inside one field.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +54,8 @@ def _cast(c, dtype: T.DataType):
         low = F.lower(c)
         return F.when(low == "true", True).when(low == "false", False)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        # Whole numbers may have been written as 28.0 by other tools.
-        return F.coalesce(c.try_cast(dtype), c.try_cast("double").try_cast(dtype))
+        # Whole numbers may have been written as 28.0 by other tools; a fraction is not cut off.
+        return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), F.regexp_replace(c, r"\..*", "").try_cast(dtype))
     return c.try_cast(dtype)
 
 
@@ -59,9 +63,26 @@ def _cast(c, dtype: T.DataType):
 # text while an unquoted empty field reads as NULL.  Text never holds U+0000.
 _EMPTY_MARK = "\u0000"
 
-# Up to this many input files, the per-file header table is broadcast (a few
-# hundred bytes per file); beyond it, Spark picks the join.
-_BROADCAST_FILES = 200_000
+# Numbers without a leading zero, as written in CSV files.
+WHOLE_RE = r"^[+-]?(0|[1-9][0-9]*)\z"
+NUMBER_RE = r"^[+-]?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _layouts(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], list[str]]]:
+    """``(column names, files)`` per distinct header line, in order of the first file that has it."""
+    lines = open_reader(spark, "text", paths).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id")).alias("place"),
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    parsed = [(next(csv.reader([r["header"].lstrip("\ufeff")]), []), [unquote(f) for f in r["files"]]) for r in found]
+    return sorted(parsed, key=lambda layout: layout[1][0])
+
+
+# Helper columns that give a row's place: its file, the split's offset, and its place in the split.
+PLACE = ["__file", "__split", "__row"]
 
 
 def read_csv(
@@ -70,64 +91,106 @@ def read_csv(
     schema: str | T.StructType | None = None,
     na_tokens: bool = True,
     multi_line: bool = True,
+    with_place: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read headed CSV files into typed columns, binding each file's columns by its own header.
 
     Spark binds every file by the first file's header, so files whose columns come
-    in another order would mix up values.  Here the files are read without a
-    header: each file's first record is its header, and every column is looked
-    up by name in the header of its own file.  That costs one small aggregate,
-    one row per file, which is broadcast.  With ``multi_line=False`` large files
-    are split across tasks; fields must then hold no line breaks.
+    in another order would mix up values.  Here each file's first line is looked up
+    first, and the files of each distinct header are then read together, with
+    Spark's own header handling.  A header must be one line.  With
+    ``multi_line=False`` large files are split across tasks; fields must then hold no
+    line breaks.
 
     ``schema`` names the wanted columns and types; without it, every column of
-    the first layout comes back as text.  Fields that are empty or, with
-    ``na_tokens``, a missing-value token read as NULL; every other text is returned
-    exactly, padding included.  A header-only file gives zero rows; a missing path
-    raises FileNotFoundError; a file lacking a wanted column raises ValueError.
+    any file comes back as text, NULL where a file lacks it.  Fields that are empty or,
+    with ``na_tokens``, a missing-value token read as NULL; every other text is returned
+    exactly, padding included.  Values that do not convert are NULL, or with ``strict``
+    raise ``ValueError`` with their number per column.  ``with_place`` adds the columns
+    :data:`PLACE`, which sort rows by file path and place in the file.  A header-only file
+    gives zero rows; a missing path raises FileNotFoundError; a file lacking a wanted column
+    raises ValueError.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    options = dict(_CSV_OPTIONS, header="false", multiLine=str(multi_line).lower())
+    layouts = _layouts(spark, paths)
+    struct = _as_struct(schema) if schema is not None else None
+    if struct is None:
+        names = dict.fromkeys(name for header, _ in layouts for name in header)
+        struct = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    for header, files in layouts if schema is not None else []:
+        lacking = [f.name for f in struct.fields if f.name not in header]
+        if lacking:
+            raise ValueError(f"CSV file {files[0]} has a header {header} lacking columns {lacking}")
+    options = dict(_CSV_OPTIONS, multiLine=str(multi_line).lower())
     if not na_tokens:
         options["emptyValue"] = _EMPTY_MARK
-    raw = open_reader(spark, "csv", paths, **options)
-    struct = _as_struct(schema) if schema is not None else None
-    if not raw.columns or not raw.inputFiles():
-        return spark.createDataFrame([], struct or T.StructType([]))
-    # A file's header is the first record of its split at offset 0: Spark may pack
-    # a file's splits into partitions in any order, but rows within one split keep
-    # their file order, and so their increasing row ids.
-    tagged = raw.select(
-        F.array(*[F.col(c) for c in raw.columns]).alias("fields"),
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"))
-        .alias("row_id"),
-    )
-    headers = tagged.groupBy("file").agg(
-        F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id")
+    parts = []
+    for header, files in layouts:
+        raw = spark.read.options(**options).schema(", ".join(f"c{i} string" for i in range(len(header)))).csv(files)
+        place = [
+            F.col("_metadata.file_path").alias(PLACE[0]),
+            F.col("_metadata.file_block_start").alias(PLACE[1]),
+            F.monotonically_increasing_id().alias(PLACE[2]),
+        ]
+        texts = [
+            (_present(f"c{header.index(f.name)}", na_tokens) if f.name in header else F.lit(None).cast("string")).alias(f.name)
+            for f in struct.fields
+        ]
+        parts.append(raw.select(*texts, *(place if with_place else [])))
+    if not parts:
+        return spark.createDataFrame([], struct)
+    text = reduce(DataFrame.unionAll, parts)
+    if strict:
+        failed = {name: n for name, n in conversion_failures(text, struct).items() if n}
+        if failed:
+            raise ValueError(f"CSV at {path} has values that do not convert, per column: {failed}")
+    return text.select(*[_cast(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in struct.fields], *(PLACE if with_place else []))
+
+
+def _present(name: str, na_tokens: bool):
+    c = F.col(name)
+    return null_if_missing(c) if na_tokens else F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+
+
+def conversion_failures(text: DataFrame, schema: str | T.StructType) -> dict[str, int]:
+    """For each column, the number of non-empty texts that do not convert to its type in ``schema``."""
+    fields = _as_struct(schema).fields
+    bad = [F.count_if(F.col(f"`{f.name}`").isNotNull() & _cast(F.col(f"`{f.name}`"), f.dataType).isNull()) for f in fields]
+    row = text.agg(*[b.alias(f"n{i}") for i, b in enumerate(bad)]).first()
+    return {f.name: row[i] for i, f in enumerate(fields)}
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """``column, type, non_missing``: the first type that fits all present values of each text column.
+
+    BOOLEAN, BIGINT, DOUBLE, else STRING.  Digits with a leading zero stay text, so ids and
+    phone numbers survive.  Every value counts, in one pass.
+    """
+    names = text.columns
+    counts = []
+    for name in names:
+        c = F.col(f"`{name}`")
+        whole = c.rlike(WHOLE_RE) & c.try_cast("bigint").isNotNull()
+        counts += [F.count(c), F.count_if(F.lower(c).isin("true", "false")), F.count_if(whole), F.count_if(c.rlike(NUMBER_RE))]
+    row = text.agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)])
+    cells = F.array(*[
+        F.struct(F.lit(name).alias("column"), *[F.col(f"n{4 * i + j}").alias(k) for j, k in enumerate(("n", "flags", "wholes", "numbers"))])
+        for i, name in enumerate(names)
+    ])
+    fits = (
+        F.when(F.col("n") == 0, "STRING").when(F.col("flags") == F.col("n"), "BOOLEAN")
+        .when(F.col("wholes") == F.col("n"), "BIGINT").when(F.col("numbers") == F.col("n"), "DOUBLE").otherwise("STRING")
     )
-    # One row per distinct header layout, with the first file (by path) that uses it.
-    layouts = [
-        r["header"]
-        for r in headers.groupBy("header").agg(F.min("file").alias("first")).orderBy("first").collect()
-    ]
-    names = [f.name for f in struct.fields] if struct else [n for n in layouts[0] if n is not None]
-    for layout in layouts:
-        lacking = [n for n in names if n not in layout]
-        if lacking:
-            raise ValueError(f"CSV at {path} has a header {layout} lacking columns {lacking}")
-    per_file = F.broadcast(headers) if len(raw.inputFiles()) <= _BROADCAST_FILES else headers
-    body = tagged.join(per_file, "file").where(F.col("row_id") != F.col("header_id"))
+    return row.select(F.inline(cells)).select("column", fits.alias("type"), F.col("n").alias("non_missing"))
 
-    def text(name: str):
-        c = F.element_at("fields", F.array_position("header", F.lit(name)).cast("int"))
-        if na_tokens:
-            return null_if_missing(c)
-        return F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
 
-    if struct is None:
-        return body.select([text(n).alias(n) for n in names])
-    return body.select([_cast(text(f.name), f.dataType).alias(f.name) for f in struct.fields])
+def read_inferred_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
+    """Read CSV files nobody has described, with the types that :func:`infer_types` finds."""
+    text = read_csv(spark, path, **options)
+    types = {r["column"]: r["type"] for r in infer_types(text).collect()}
+    kinds = {"STRING": T.StringType(), "BOOLEAN": T.BooleanType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType()}
+    return text.select(*[_cast(F.col(f"`{c}`"), kinds[types[c]]).alias(c) for c in text.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.sources.csv import read_csv, read_written_csv, write_csv
+from shoplens.sources.csv import infer_types, read_csv, read_inferred_csv, read_written_csv, write_csv
 from shoplens.sources.loaders import OrderDateError, load_orders, load_products
 from shoplens.sources.tables import SCHEMAS
 
@@ -85,3 +85,30 @@ def test_file_lacking_a_column_fails_clearly(spark, tmp_path):
     p.write_text("product_id,name,base_price,cost\nSKU-1,Cable,10,1\n")
     with pytest.raises(ValueError, match="category_id"):
         read_csv(spark, str(p), SCHEMAS["products"])
+
+
+def test_files_of_different_widths_keep_every_column(spark, tmp_path):
+    folder = tmp_path / "mixed.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("a,b\n1,2\n")
+    (folder / "b.csv").write_text("c,a,b\n9,3,4\n")
+    df = read_csv(spark, str(folder))
+    assert df.columns == ["a", "b", "c"]
+    assert sorted(map(tuple, df.collect())) == [("1", "2", None), ("3", "4", "9")]
+
+
+def test_fractions_are_not_cut_in_whole_number_columns(spark, tmp_path):
+    p = tmp_path / "n.csv"
+    p.write_text("n\n28.5\n28.0\n9007199254740993.0\n-7\n")
+    assert [r.n for r in read_csv(spark, str(p), "n bigint").collect()] == [None, 28, 9007199254740993, -7]
+    with pytest.raises(ValueError, match="'n': 1"):
+        read_csv(spark, str(p), "n bigint", strict=True)
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    p = tmp_path / "t.csv"
+    p.write_text("flag,id,phone,price,late,none\nTrue,1,0612,1.5,1,\nfalse,-2,0613,1e3,2,NA\n,0,0,.5,x,\n")
+    text = read_csv(spark, str(p))
+    got = {r.column: (r.type, r.non_missing) for r in infer_types(text).collect()}
+    assert got == {"flag": ("BOOLEAN", 2), "id": ("BIGINT", 3), "phone": ("STRING", 3), "price": ("DOUBLE", 3), "late": ("STRING", 3), "none": ("STRING", 0)}
+    assert dict(read_inferred_csv(spark, str(p)).dtypes)["price"] == "double"

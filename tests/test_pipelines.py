@@ -58,3 +58,14 @@ def test_clean_customer_table_reports_gender_before_filling(spark, tmp_path):
     assert report == {"rows": 3, "gender_rule_failures": 1}
     genders = sorted(r.gender for r in spark.read.parquet(str(tmp_path / "c")).collect())
     assert genders == ["F", "Unknown", "female"]
+
+
+def test_plain_lead_csv_keeps_the_first_row_per_email_in_file_order(spark, tmp_path):
+    folder = tmp_path / "leads.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("full_name,email_address,shoe_size\nZoe,same@x.com,41\nAmy,same@x.com,38\n")
+    (folder / "2.csv").write_text("email_address,full_name,shoe_size\nsame@x.com,Abe,44\nnew@x.com, Bo ,40\n,  ,1\n")
+    out = str(tmp_path / "clean")
+    assert pl.clean_leads_file(spark, str(folder), out) == {"rows_before": 5, "rows_after": 2}
+    back = pl.read_clean_leads(spark, out, "full_name string, email_address string, shoe_size string")
+    assert sorted(map(tuple, back.collect())) == [("Bo", "new@x.com", "40"), ("Zoe", "same@x.com", "41")]

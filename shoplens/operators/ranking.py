@@ -49,11 +49,10 @@ def number_rows(
     range comes from ``monotonically_increasing_id``.  A count per range, one row
     per range, gives each range's offset.  Only that small table is broadcast.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(n, *order)
+        # Without a number of ranges, adaptive execution merges them to fit the result's size.
+        df.repartitionByRange(*([ranges] if ranges else []), *order)
         .sortWithinPartitions(*order)
         .withColumn("__range", F.spark_partition_id())
         .withColumn("__idx", F.monotonically_increasing_id() - F.shiftleft(F.col("__range").cast("long"), 33))

@@ -207,7 +207,8 @@ def lead_quality_by_source(df: DataFrame) -> DataFrame:
     wins its email group counts once for its fate (bad_date or kept) and its
     extra copies count as duplicates.
     """
-    r = drop_reasons(df).withColumn("lead_source", lead_source_label("lead_source"))
+    needed = ["full_name", "email_address", "age", "date_joined", "lead_source", *INPUT_ORDER]
+    r = drop_reasons(df.select(*needed)).withColumn("lead_source", lead_source_label("lead_source"))
     weight = F.when(F.col("extra_duplicates").isNotNull() & F.col("winner").isNotNull(), F.lit(1)).otherwise(
         F.col("copies")
     )

@@ -22,6 +22,8 @@ from .plans import profiling as pf
 from .plans import revenue as rv
 from .plans import segments as sg
 from .plans import validation as va
+from .plans.clicks import campaign_click_attribution as attribute_clicks
+from .plans.contacts import marketing_contact_list as contact_list
 from .plans.identity import resolve_customer_identities
 from .session import work_path
 from .sources import csv as csv_io
@@ -439,3 +441,23 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cat.product_return_rates(t.order_items, t.order_feed, t.products, t.categories)
+
+
+def revenue_change_price_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cat.revenue_change_price_quantity(t.order_items, t.order_feed, t.products, t.categories)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cat.products_bought_together(t.order_items, t.products)
+
+
+def campaign_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return attribute_clicks(t.campaign_clicks, t.marketing_campaigns, t.order_feed)
+
+
+def marketing_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return contact_list(t.customers, t.leads)

@@ -34,6 +34,7 @@ SCHEMAS = {
         "end_date DATE, budget BIGINT, spend DOUBLE, impressions BIGINT, clicks BIGINT, conversions BIGINT, "
         "revenue DOUBLE"
     ),
+    "campaign_clicks": "click_id BIGINT, campaign_id STRING, customer_id BIGINT, clicked_at TIMESTAMP_NTZ",
 }
 
 

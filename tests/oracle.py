@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-SHOP_TABLES = ["customers", "leads", "order_feed", "order_items", "products", "categories", "marketing_campaigns"]
+SHOP_TABLES = ["customers", "leads", "order_feed", "order_items", "products", "categories", "marketing_campaigns",
+               "campaign_clicks"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

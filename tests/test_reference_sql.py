@@ -24,6 +24,8 @@ MODULES = [
     "shoplens.plans.campaigns",
     "shoplens.plans.revenue",
     "shoplens.plans.catalog",
+    "shoplens.plans.clicks",
+    "shoplens.plans.contacts",
     "shoplens.plans.identity",
     "shoplens.plans.segments",
     "shoplens.sources.loaders",

@@ -4,22 +4,20 @@ The order feed lands as files.  A Structured Streaming file source reads them
 (the checkpoint records which files each micro-batch took, so a restart neither
 skips nor repeats a file) and ``foreachBatch`` merges each batch into two tables:
 
-- the **order log**, Parquet partitioned by ``batch_id``: per batch, one row per
-  order with its latest version in that batch and the statuses seen.  The current state is the
-  log reduced per order to the greatest version (latest ``updated_at``, then
-  later status), so late rows win only when they are newer, and applying a
-  batch twice changes nothing;
-- the **daily deltas**, Parquet partitioned by ``batch_id``: for every order the
-  batch touches, its contribution to its day's figures before the batch (from
-  the log of earlier batches, semi-joined to the batch's orders, which are the
-  small build side) is subtracted and its contribution after the batch is added.
-  An order whose day or status changes therefore moves between days and
-  between net and lost revenue.  Daily net revenue is the sum of all deltas per
-  day; revenue deltas are DECIMAL, so the sums are exact.
-
-Every batch reads only earlier batches and overwrites only its own partitions
-(dynamic partition overwrite), so replaying a batch after a crash rewrites the
-same rows and never touches another batch's data.
+- the **current orders**, one row per ``order_id`` with its latest version (latest
+  ``updated_at``, then later status) and the statuses seen.  Orders are dealt into buckets by
+  a hash of their id.  A batch reads the buckets it touches, merges its rows into them and
+  writes them anew; the other buckets are neither read nor written.  Late rows win only
+  when they are newer;
+- the **daily deltas**, Parquet partitioned by ``batch_id``: what the touched buckets add
+  to each day's figures after the batch, less what they added before.  An order whose day
+  or status changes therefore moves between days and between net and lost revenue.
+  Daily net revenue is the sum of all deltas per day; revenue deltas are DECIMAL, so the
+  sums are exact.
+
+A bucket is stored per batch that changed it, and its newest batch counts.  Every batch
+builds on earlier batches only and overwrites only its own partitions (dynamic partition
+overwrite), so replaying a batch after a crash rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -33,9 +31,9 @@ from ..operators.orders import LOST_STATUSES, version_key
 from ..sources.tables import SCHEMAS
 from .tables import read_table
 
-LOG_SCHEMA = (
+STATE_SCHEMA = (
     "order_id BIGINT, customer_id BIGINT, order_date STRING, total_amount DOUBLE, status STRING, "
-    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, batch_id BIGINT"
+    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, bucket INT, batch_id BIGINT"
 )
 DELTA_SCHEMA = "day DATE, orders BIGINT, net_orders BIGINT, net_revenue DECIMAL(38,6), batch_id BIGINT"
 _FEED_COLUMNS = ["customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
@@ -44,8 +42,8 @@ _FEED_COLUMNS = ["customer_id", "order_date", "total_amount", "status", "traffic
 def reduce_versions(rows: DataFrame) -> DataFrame:
     """One row per order: the greatest version among ``rows`` and the union of their statuses.
 
-    Works on raw feed rows and on log rows (which carry ``statuses``) alike, so
-    reducing the log of many batches gives the same answer as one pass.
+    Works on raw feed rows and on stored rows (which carry ``statuses``) alike, so merging
+    batch by batch gives the same answer as one pass.
     """
     statuses = F.col("statuses") if "statuses" in rows.columns else F.array(F.col("status"))
     packed = F.struct(version_key().alias("k"), *[F.col(c) for c in _FEED_COLUMNS])
@@ -94,14 +92,30 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
-def read_order_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_table(spark, log_path, LOG_SCHEMA)
+def read_buckets(
+    spark: SparkSession, state_path: str, buckets: list[int] | None = None, before_batch: int | None = None
+) -> DataFrame:
+    """The newest rows of ``buckets`` (all by default), as of the start of ``before_batch``.
 
-
-def read_current_orders(spark: SparkSession, log_path: str) -> DataFrame:
+    The newest batch of each bucket comes from the partition names, of which there are
+    few, so the scan opens only the files that count.
+    """
+    state = read_table(spark, state_path, STATE_SCHEMA)
+    stored = state.select("bucket", "batch_id").distinct()
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(buckets))
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < before_batch)
+    newest = [tuple(r) for r in stored.groupBy("bucket").agg(F.max("batch_id")).collect()]
+    wanted = F.lit(False)
+    for bucket, batch_id in newest:
+        wanted |= (F.col("bucket") == bucket) & (F.col("batch_id") == batch_id)
+    return state.where(wanted)
+
+
+def read_current_orders(spark: SparkSession, state_path: str) -> DataFrame:
     """The current-orders table: latest version of every order and its number of versions."""
-    current = reduce_versions(read_order_log(spark, log_path).drop("day", "batch_id"))
-    return current.select(
+    return read_buckets(spark, state_path).select(
         "order_id", *_FEED_COLUMNS, F.size("statuses").cast("long").alias("versions")
     )
 
@@ -123,37 +137,44 @@ def read_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
 
 
 class OrderStateWriter:
-    """``foreachBatch`` function merging one micro-batch into the order log and daily deltas."""
+    """``foreachBatch`` function merging one micro-batch into the current orders and daily deltas.
 
-    def __init__(self, log_path: str, daily_path: str | None = None):
-        self.log_path = log_path
+    ``buckets`` must stay the same for the life of the table.  More buckets make small
+    batches cheaper on a large table.
+    """
+
+    def __init__(self, state_path: str, daily_path: str | None = None, buckets: int = 32):
+        self.state_path = state_path
         self.daily_path = daily_path
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reduced = reduce_versions(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
+        reduced = reduce_versions(batch).persist()
         try:
-            if self.daily_path is not None:
-                self._write_deltas(spark, reduced, batch_id)
-            _overwrite_partitions(reduced, self.log_path, ["batch_id"])
+            touched = [r[0] for r in reduced.select(bucket).distinct().collect()]
+            old = read_buckets(spark, self.state_path, touched, batch_id).drop("day", "bucket", "batch_id")
+            merged = reduce_versions(old.unionByName(reduced.drop("day"))).persist()
+            try:
+                if self.daily_path is not None:
+                    self._write_deltas(old, merged, batch_id)
+                stored = merged.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                _overwrite_partitions(stored.repartition("bucket"), self.state_path, ["bucket", "batch_id"])
+            finally:
+                merged.unpersist()
         finally:
             reduced.unpersist()
 
-    def _write_deltas(self, spark: SparkSession, reduced: DataFrame, batch_id: int) -> None:
-        prior = (
-            read_order_log(spark, self.log_path)
-            .where(F.col("batch_id") < batch_id)
-            .join(reduced.select("order_id"), "order_id", "left_semi")
-            .drop("day", "batch_id")
-        )
-        before = reduce_versions(prior)
-        after = reduce_versions(prior.unionByName(reduced.drop("day", "batch_id")))
+    def _write_deltas(self, old: DataFrame, merged: DataFrame, batch_id: int) -> None:
+        before = old.withColumn("day", iso_date("order_date"))
         deltas = (
-            contributions(after, 1)
+            contributions(merged, 1)
             .unionByName(contributions(before, -1))
             .groupBy("day")
             .agg(F.sum("orders").alias("orders"), F.sum("net_orders").alias("net_orders"),
                  F.sum("net_revenue").cast("decimal(38,6)").alias("net_revenue"))
+            .where((F.col("orders") != 0) | (F.col("net_orders") != 0) | (F.col("net_revenue") != 0))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         _overwrite_partitions(deltas, self.daily_path, ["batch_id"])
@@ -162,13 +183,13 @@ class OrderStateWriter:
 def start_order_state_stream(
     spark: SparkSession,
     source_path: str,
-    log_path: str,
+    state_path: str,
     checkpoint_path: str,
     daily_path: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start merging landed feed files into the order log (and daily revenue table).
+    """Start merging landed feed files into the current orders (and daily revenue table).
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps running and picks up files as they land.  Restarting with
@@ -179,7 +200,7 @@ def start_order_state_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)
     )
-    writer = stream.writeStream.foreachBatch(OrderStateWriter(log_path, daily_path)).option(
+    writer = stream.writeStream.foreachBatch(OrderStateWriter(state_path, daily_path)).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -189,14 +210,14 @@ def start_order_state_stream(
 def run_order_state(
     spark: SparkSession,
     source_path: str,
-    log_path: str,
+    state_path: str,
     checkpoint_path: str,
     daily_path: str | None = None,
     max_files_per_trigger: int = 1,
 ) -> None:
     """Process every landed file now and wait until done."""
     query = start_order_state_stream(
-        spark, source_path, log_path, checkpoint_path, daily_path, max_files_per_trigger, available_now=True
+        spark, source_path, state_path, checkpoint_path, daily_path, max_files_per_trigger, available_now=True
     )
     query.awaitTermination()
     if query.exception() is not None:

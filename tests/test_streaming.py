@@ -78,6 +78,19 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in read_daily_revenue(spark, daily).collect()) == daily_before
 
 
+def test_a_batch_reads_and_writes_only_the_buckets_it_touches(spark, tmp_path):
+    state = str(tmp_path / "state")
+    writer = OrderStateWriter(state, buckets=16)
+    writer(spark.createDataFrame([order(i, "placed", i % 24) for i in range(400)], SCHEMAS["order_feed"]), 0)
+    for batch_id in range(1, 6):
+        writer(spark.createDataFrame([order(7, "shipped", 30 + batch_id)], SCHEMAS["order_feed"]), batch_id)
+        touched = spark.read.parquet(state).where(F.col("batch_id") == batch_id)
+        assert touched.select("bucket").distinct().count() == 1
+        assert touched.count() < 60
+    current = {r.order_id: r.status for r in read_current_orders(spark, state).collect()}
+    assert len(current) == 400 and current[7] == "shipped" and current[8] == "placed"
+
+
 def test_daily_revenue_moves_with_status(spark):
     rows = spark.createDataFrame(BATCH_A + BATCH_B, SCHEMAS["order_feed"])
     got = {str(r.day): r.net_revenue for r in daily_from_orders(reduce_versions(rows)).collect()}

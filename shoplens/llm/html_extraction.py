@@ -124,17 +124,19 @@ def blocks(page: str) -> list[tuple[int, int, str]]:
 
 
 def parse_pages(pages: DataFrame, page: str, key: str, url: str) -> DataFrame:
-    """``key, url, site, blocks`` of every page."""
+    """``key, url, site, place, blocks`` of every page; ``place`` is where its main text lies."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.struct([("path", pa.int64()), ("place", pa.int32()), ("text", pa.string())])
         for batch in batches:
-            found = pa.array([blocks(t) for t in texts_of(batch.column(3))], pa.list_(block))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], names=["key", "url", "site", "blocks"])
+            found = [blocks(t) for t in texts_of(batch.column(3))]
+            places = pa.array([max((b[1] for b in own), default=NEUTRAL) for own in found], pa.int32())
+            columns = [*batch.columns[:3], places, pa.array(found, pa.list_(block))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "url", "site", "place", "blocks"])
 
     site = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), site.alias("site"), F.col(page).cast("string"))
-    return rows.mapInArrow(parse, f"key {rows.schema['key'].dataType.simpleString()}, url string, site string, blocks {BLOCKS}")
+    return rows.mapInArrow(parse, f"key {rows.schema['key'].dataType.simpleString()}, url string, site string, place int, blocks {BLOCKS}")
 
 
 def _entropy(rows: DataFrame, node: list[str], value: str) -> DataFrame:
@@ -169,13 +171,15 @@ def extract_main_text(
 ) -> DataFrame:
     """``key, url, text, n_chars`` of every page."""
     parsed = written(parse_pages(pages, page, key, url), "parsed-pages")
+    # Only pages without a marked article or main part need their site's template.
+    marked = parsed.where(F.col("place") != NEUTRAL).withColumn("template", F.lit(None).cast("array<bigint>"))
+    plain = parsed.where(F.col("place") == NEUTRAL)
     template = template_paths(parsed, min_pages, min_importance)
-    joined = parsed.join(template, F.col("site") == F.col("__site"), "left")
-    place = F.coalesce(F.array_max("blocks.place"), F.lit(NEUTRAL))
+    plain = plain.join(template, F.col("site") == F.col("__site"), "left").drop("__site")
+    joined = marked.unionByName(plain)
     kept = F.filter(
         "blocks",
-        lambda b: (b["place"] == place)
-        & ((b["place"] != NEUTRAL) | F.col("template").isNull() | ~F.array_contains("template", b["path"])),
+        lambda b: (b["place"] == F.col("place")) & (F.col("template").isNull() | ~F.array_contains("template", b["path"])),
     )
     text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
     return joined.select(F.col("key").alias(key), F.col("url").alias(url), F.coalesce(text, F.lit("")).alias("text")).withColumn(

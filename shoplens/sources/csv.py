@@ -153,6 +153,11 @@ def _present(name: str, na_tokens: bool):
     return null_if_missing(c) if na_tokens else F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
 
 
+def convert(text: DataFrame, schema: str | T.StructType) -> DataFrame:
+    """Text columns cast to the types of ``schema``; values that do not convert are NULL."""
+    return text.select(*[_cast(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in _as_struct(schema).fields])
+
+
 def conversion_failures(text: DataFrame, schema: str | T.StructType) -> dict[str, int]:
     """For each column, the number of non-empty texts that do not convert to its type in ``schema``."""
     fields = _as_struct(schema).fields

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date
-from .csv import is_csv_path, load_table_csv, open_reader
+from .csv import conversion_failures, convert, is_csv_path, load_table_csv, open_reader, read_csv
 from .tables import SCHEMAS
 
 
@@ -44,6 +44,31 @@ def load_orders(spark: SparkSession, path: str, strict: bool = False) -> DataFra
     return feed.withColumn("order_date", iso_date("order_date").cast("timestamp_ntz"))
 
 
+def load_orders_file(
+    spark: SparkSession, path: str, types: dict[str, str], date_column: str = "order_date", strict: bool = False
+) -> DataFrame:
+    """Orders from a CSV file in the caller's own layout: exactly the columns and types of ``types``.
+
+    Text ids such as C001 stay text.  ``date_column`` becomes the TIMESTAMP_NTZ at midnight when
+    it is exactly a valid YYYY-MM-DD date, else NULL.  With ``strict``, values that do not
+    convert raise an error; ``sources.csv.conversion_failures`` counts them.
+    """
+    raw = read_csv(spark, path, ", ".join(f"`{c}` STRING" for c in types))
+    texts = {c: "STRING" if c == date_column else t for c, t in types.items()}
+    schema = ", ".join(f"`{c}` {t}" for c, t in texts.items())
+    if strict:
+        failed = {c: n for c, n in conversion_failures(raw, schema).items() if n}
+        if date_column in types:
+            unread = raw.where(F.col(date_column).isNotNull() & iso_date(date_column).isNull()).count()
+            failed |= {date_column: unread} if unread else {}
+        if failed:
+            raise ValueError(f"{path} has values that do not convert, per column: {failed}")
+    orders = convert(raw, schema)
+    if date_column not in types:
+        return orders
+    return orders.withColumn(date_column, iso_date(date_column).cast("timestamp_ntz"))
+
+
 def load_customers(spark: SparkSession, path: str) -> DataFrame:
     """Customers with their 17 declared columns; dates stay text, nothing is trimmed."""
     return load_table(spark, path, "customers")

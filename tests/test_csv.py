@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.sources.csv import infer_types, read_csv, read_inferred_csv, read_written_csv, write_csv
-from shoplens.sources.loaders import OrderDateError, load_orders, load_products
+from shoplens.sources.loaders import OrderDateError, load_orders, load_orders_file, load_products
 from shoplens.sources.tables import SCHEMAS
 
 PRODUCTS = [
@@ -112,3 +112,15 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     got = {r.column: (r.type, r.non_missing) for r in infer_types(text).collect()}
     assert got == {"flag": ("BOOLEAN", 2), "id": ("BIGINT", 3), "phone": ("STRING", 3), "price": ("DOUBLE", 3), "late": ("STRING", 3), "none": ("STRING", 0)}
     assert dict(read_inferred_csv(spark, str(p)).dtypes)["price"] == "double"
+
+
+def test_orders_in_the_callers_own_layout(spark, tmp_path):
+    p = tmp_path / "own.csv"
+    p.write_text("total,customer,order_date\n10.5,C001,2024-01-15\n,C002,15/01/2024\nmany,,\n")
+    types = {"customer": "STRING", "order_date": "DATE", "total": "DOUBLE"}
+    rows = [(r.customer, str(r.order_date), r.total) for r in load_orders_file(spark, str(p), types).collect()]
+    assert rows == [("C001", "2024-01-15 00:00:00", 10.5), ("C002", "None", None), (None, "None", None)]
+    with pytest.raises(ValueError, match="'total': 1, 'order_date': 1"):
+        load_orders_file(spark, str(p), types, strict=True)
+    with pytest.raises(ValueError, match="lacking columns"):
+        load_orders_file(spark, str(p), {"id": "BIGINT"})

@@ -18,6 +18,13 @@ def numpy_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.to_numpy()
 
 
+def short_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few long texts are Python strings at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def run_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     """Row numbers at which a new group begins in a table sorted by its integer ``keys``."""
     new = np.zeros(table.num_rows, dtype=bool)

@@ -25,11 +25,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import texts_of
+from .batches import short_batches, texts_of
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (2, 3, 4)
@@ -104,7 +105,7 @@ def count_ngrams(docs: DataFrame, text: str, language: str) -> DataFrame:
     """``language, ngram, n``: how often each hashed n-gram occurs in each language's documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             by_language: dict[str, list[str]] = {}
             for t, name in zip(texts_of(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 by_language.setdefault(name, []).append(letter_runs(t))
@@ -234,7 +235,7 @@ def predict(docs: DataFrame, model: LanguageFilter, text: str = "text", **keep:
     columns = [*keep, "lang_pred", "score"]
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             names, scores = score_texts(shared.value, texts_of(batch.column(0)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
@@ -263,11 +264,19 @@ def keep_known_languages(docs: DataFrame, text: str = "text", language: str = "l
     in its best language.  Rows without a label get the predicted one.  Without any
     labelled row nothing can be judged, and every row with a letter stays.
     """
-    model = train(docs, text, language)
-    rows = predict(docs, model, text, row=F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    if model.languages:
-        kept = rows.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    else:
-        kept = rows.where(F.col("row")[text].rlike(r"\p{L}"))
-    label = F.coalesce(F.col("row")[language], F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
-    return kept.select(*[(label if c == language else F.col("row")[c]).alias(c) for c in docs.columns])
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text, language))
+    text_at, language_at = docs.columns.index(text), docs.columns.index(language)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches):
+            names, scores = score_texts(shared.value, texts_of(batch.column(text_at)))
+            found = pa.array([None if n == UNDETERMINED else n for n in names], pa.string())
+            if shared.value.languages:
+                kept = pa.compute.and_(found.is_valid(), pa.array(scores >= min_score))
+            else:
+                kept = pa.array([bool(letter_runs(t)) for t in texts_of(batch.column(text_at))], pa.bool_())
+            columns = list(batch.columns)
+            columns[language_at] = pa.compute.coalesce(columns[language_at], found)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(kept)
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written
+from .batches import short_batches
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -137,7 +138,7 @@ def _scan(docs: DataFrame, text: str, key: str) -> DataFrame:
     """One row per document: ``key, text_hash``, counts, digest, fixed spans and mentions."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             spans, seen, digests = [], [], []
             for t in batch.column(2):
                 t = t.as_py() or ""
@@ -272,7 +273,7 @@ def redact_personal_data(
     place = docs.columns.index(text)
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             clean = []
             for t, more in zip(batch.column(place).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
                 spans = fixed_spans(t) if t else []

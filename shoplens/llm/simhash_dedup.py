@@ -189,7 +189,7 @@ def near_duplicate_groups(
     """
     marked = written(fingerprints(docs, text, key, shingle_words), "fingerprints")
     distinct = written(marked.groupBy("fp").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    links = near_links(distinct, max_bits)
+    links = written(near_links(distinct, max_bits), "fingerprint-links")
     members = links.unionByName(links.select(F.col("centre").alias("fp"), "centre"))
     joined = connected_components(members, "fp", "centre").withColumnRenamed("component", "part")
     joined = written(joined, "fingerprint-components").join(distinct, "fp")
@@ -204,10 +204,11 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
     """``docs`` with only the document of the smallest key of each near-duplicate group.
 
-    Of rows that repeat a key and its fingerprint, one stays.  Options as in
-    :func:`near_duplicate_groups`.
+    Of rows that repeat a key and its text, one stays; rows without a key only go when
+    their text repeats.  Options as in :func:`near_duplicate_groups`.
     """
     groups = near_duplicate_groups(docs, text, key, **options)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__key")).distinct()
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
-    return rows.withColumn("__text", F.xxhash64(F.col(text))).dropDuplicates([key, "__text"]).drop("__text")
+    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("__key")).distinct()
+    # One shuffle by key serves the join and the removal of repeated rows.
+    rows = docs.join(kept, F.col(key) == F.col("__key"), "left").where(F.col("__key").isNotNull() | F.col(key).isNull())
+    return rows.withColumn("__text", F.xxhash64(F.col(text))).dropDuplicates([key, "__text"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path, written
-from .batches import texts_of
+from .batches import short_batches, texts_of
 from .tokenizing import END_ID, encoder_for, tokenizer_json
 
 ROW_TOKENS = 2048
@@ -124,18 +124,16 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name = f"{root}/{task.partitionId():06d}-{task.taskAttemptId()}"
-        end = np.array([END_ID], dtype="<u4")
+        end = np.array([END_ID], dtype="<u4").tobytes()
         start = 0
         with store.open_output_stream(f"{name}.arrow") as tokens, store.open_output_stream(f"{name}.docs.arrow") as index:
             writer = TokenWriter(tokens, encoder.tokenizer.get_vocab_size() > 1 << 16)
             schema = pa.schema([("key", first.schema.field(0).type), ("start", pa.int64()), ("n_tokens", pa.int64())])
             listing = pa.ipc.new_file(index, schema)
-            for batch in (b for part in ([first], batches) for b in part):
-                counts = []
-                for t in texts_of(batch.column(1)):
-                    ids = np.append(np.frombuffer(encoder.encode(t), dtype="<u4"), end)
-                    writer.append(ids)
-                    counts.append(len(ids))
+            for batch in short_batches(b for part in ([first], batches) for b in part):
+                encoded = [encoder.encode(t) + end for t in texts_of(batch.column(1))]
+                writer.append(np.frombuffer(b"".join(encoded), dtype="<u4"))
+                counts = [len(ids) // 4 for ids in encoded]
                 starts = start + np.cumsum([0, *counts[:-1]])
                 start += sum(counts)
                 listing.write_batch(pa.record_batch([batch.column(0), pa.array(starts), pa.array(counts, pa.int64())], schema=schema))

@@ -28,6 +28,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -60,15 +61,29 @@ NOISE_NAMES = frozenset(
     "breadcrumb breadcrumbs footer cookie cookies consent notice newsletter subscribe popup modal share sharing social "
     "related recommended comment comments disqus login complementary contentinfo search".split()
 )
+# Words that may stand beside a noise word in one name, as in "site-footer"; any other word leaves the name in doubt.
+BESIDE_NOISE = frozenset(
+    "site page main header list box block section area wrapper container bar button buttons link links widget post posts "
+    "item items inner slot unit x".split()
+)
+NEVER_NOISE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 
 NEUTRAL, MAIN, ARTICLE, NOISE = range(4)
 BLOCKS = "array<struct<path:long,place:int,text:string>>"
 
 
-def _role(tag: str, names: set[str], parent: int) -> int:
-    if parent == NOISE or tag in NOISE_TAGS or names & NOISE_NAMES:
+@lru_cache(maxsize=10_000)
+def _noise_words(label: str) -> frozenset[str]:
+    """The words of a whole class name, id or role, if together they name noise or a header."""
+    words = frozenset(NAMES.findall(label))
+    return words if words <= NOISE_NAMES | BESIDE_NOISE else frozenset()
+
+
+def _role(tag: str, names: set[str], labels: set[str], parent: int) -> int:
+    noise = frozenset() if tag in NEVER_NOISE else frozenset().union(*map(_noise_words, labels))
+    if parent == NOISE or tag in NOISE_TAGS or noise & NOISE_NAMES:
         return NOISE
-    if parent != ARTICLE and (tag == "header" or "header" in names):
+    if parent != ARTICLE and (tag == "header" or "header" in noise):
         return NOISE
     if tag == "article" or "articlebody" in names:
         return ARTICLE
@@ -111,13 +126,14 @@ def blocks(page: str) -> list[tuple[int, int, str]]:
             continue
         if tag in CLOSED_BY_SAME and stack[-1][0] == tag:
             stack.pop()
-        names = set()
+        names, labels = set(), set()
         if "=" in mark["attributes"]:
             for _, value in ATTRIBUTE.findall(mark["attributes"]):
                 names.update(NAMES.findall(value.lower()))
+                labels.update(value.lower().strip("\"'").split())
         _, path, place = stack[-1]
         step = xxhash.xxh64_intdigest(f"{path}/{tag}.{'.'.join(sorted(names))}") >> 1
-        stack.append((tag, step, _role(tag, names, place)))
+        stack.append((tag, step, _role(tag, names, labels, place)))
     parts.append(page[at:])
     flush()
     return found

@@ -27,3 +27,11 @@ def test_the_style_tree_removes_what_a_site_repeats(spark):
     got = {r.page_id: r.text for r in he.extract_main_text(pages(spark, rows)).collect()}
     assert got[7] == "Story 7 begins and ends 7"
     assert got[99] == "Welcome to our site Story 99 begins and ends 99"
+
+
+def test_only_whole_names_mark_noise():
+    page = (
+        '<body class="no-sidebar"><article class="post comment-open" id="how-to-share-files"><h2 id="search">Find</h2><p>Text</p>'
+        '<div class="share-buttons">Share</div><div class="comment-list">Nice!</div></article><div class="site-footer">Us</div></body>'
+    )
+    assert [text for _, _, text in he.blocks(page)] == ["Find", "Text"]

@@ -10,10 +10,13 @@ from . import (
     embedding_dedup,
     html_extraction,
     language_id,
+    pair_index,
     passage_dedup,
     personal_data,
+    phrase_mining,
     sequence_packing,
     simhash_dedup,
+    source_divergence,
     source_mixing,
     token_files,
 )
@@ -73,3 +76,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share, exactly or nearly."""
     return passage_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``lang, rank, phrase, a, l, r, n, score``: each language's 2000 most telling phrases of two and three words."""
+    return phrase_mining.collocations(_table(spark, tables_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document encoded to tokens and decoded again."""
+    return pair_index.encode_and_decode(_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``lang, source, part, item, value, rank``: how the sources of each language differ in their words."""
+    return source_divergence.compare_sources(_table(spark, tables_dir, "documents"))

@@ -37,13 +37,12 @@ class KeyFilter:
         return found
 
 
-def build_filter(keys: DataFrame, key: str = "key", most_bits: int = MOST_BITS) -> KeyFilter:
-    """A filter of the evenly spread ``long`` keys; null keys are left out.
+def build_filter(keys: DataFrame, n: int, key: str = "key", most_bits: int = MOST_BITS) -> KeyFilter:
+    """A filter of ``n`` evenly spread ``long`` keys; null keys are left out.
 
     It takes 16 bits per key up to ``most_bits`` (16 MB), and lets more pass beyond that.  Spark
     sets the bits; only the finished words reach the session's process.
     """
-    n = keys.count()
     size = min(most_bits, 1 << max(10, (BITS_PER_KEY * n - 1).bit_length()))
     places = F.array(F.col(key).bitwiseAND(size - 1), F.shiftrightunsigned(key, 32).bitwiseAND(size - 1))
     bits = keys.where(F.col(key).isNotNull()).select(F.explode(places).alias("bit"))

@@ -32,7 +32,7 @@ from ..session import written
 from .key_filter import KeyFilter, build_filter, mixed
 from .word_chunks import word_chunks, word_hashes
 
-SAMPLE_SHARE = 0.25
+SAMPLE_SHARE = 0.1
 STOPS = b".,;:!?\n\x0b\x0c\r"
 WORDS_AND_STOPS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
 NO_LANGUAGE = "und"
@@ -51,19 +51,19 @@ def _longer(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + following)
 
 
-def _proposed(parts: np.ndarray, passes: list[dict[int, KeyFilter]], size: int) -> np.ndarray:
-    """At which places the last pass counts a phrase of ``size`` words that no earlier pass has counted."""
+def _proposed(parts: np.ndarray, passes: list[KeyFilter]) -> np.ndarray:
+    """At which places the last pass counts a phrase that no earlier pass has counted, by its two parts."""
     if not passes:
         return np.ones(len(parts) - 1, dtype=bool)
     wanted = None
     for filters in reversed(passes):
-        member = filters[size - 1].has(parts)
+        member = filters.has(parts)
         both = member[:-1] & member[1:]
         wanted = both if wanted is None else wanted & ~both
     return wanted
 
 
-def _phrase_counter(longest: int, passes: list[dict[int, KeyFilter]], with_words: bool) -> Callable:
+def _phrase_counter(longest: int, passes: list[KeyFilter], with_words: bool) -> Callable:
     """Counts phrases of up to ``longest`` words per chunk; words=0 holds the number of all words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def _phrase_counter(longest: int, passes: list[dict[int, KeyFilter]], with_words
                 if len(parts) < 2:
                     break
                 whole = whole[:-1] & inside[size - 1 :]
-                at = np.flatnonzero(whole & _proposed(parts, passes, size))
+                at = np.flatnonzero(whole & _proposed(parts, passes))
                 if len(at):
                     first, n = _distinct(codes, at, size, len(texts))
                     columns = [words.take(pa.array(codes[first + i])) for i in range(size)]
@@ -113,22 +113,21 @@ def _counted(group: str, size: int, phrases: pa.Array, n: np.ndarray) -> pa.Reco
 def _phrase_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The key under which filters hold a phrase."""
     for batch in batches:
-        keys = np.zeros(batch.num_rows, dtype=np.uint64)
-        for i, (lang, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-            hashes = word_hashes(lang, phrase.encode().split(b" "))
-            key = hashes[:1]
-            for at in range(1, len(hashes)):
-                key = _longer(key, hashes[at : at + 1])
-            keys[i] = key[0]
+        words = pc.split_pattern(batch.column(1).cast(pa.binary()), b" ")
+        lengths = pc.list_value_length(words).to_numpy()
+        langs = np.repeat(np.array(batch.column(0).to_pylist(), dtype=object), lengths).tolist()
+        hashes = word_hashes(langs, words.flatten().to_pylist())
+        first = np.cumsum(lengths) - lengths
+        keys = hashes[first]
+        for i in range(1, int(lengths.max(initial=1))):
+            more = lengths > i
+            keys[more] = _longer(keys[more], hashes[first[more] + i])
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
 
-def _filters(phrases: DataFrame, longest: int) -> dict[int, KeyFilter]:
-    """A filter for the phrases of each length that can be part of a longer one."""
-    return {
-        size: build_filter(phrases.where(F.col("words") == size).select("lang", "phrase").mapInArrow(_phrase_keys, "key long"))
-        for size in range(1, longest)
-    }
+def _parts_filter(phrases: DataFrame) -> KeyFilter:
+    """A filter of phrases that can be part of a longer one."""
+    return build_filter(phrases.select("lang", "phrase").mapInArrow(_phrase_keys, "key long"), phrases.count())
 
 
 def frequent_phrases(
@@ -150,21 +149,21 @@ def frequent_phrases(
         F.xxhash64(F.lit("phrase sample"), F.col(key)).alias("draw"),
     )
 
-    def counted(part: DataFrame, size: int, passes: list[dict[int, KeyFilter]], with_words: bool, least: int) -> DataFrame:
+    def counted(part: DataFrame, size: int, passes: list[KeyFilter], with_words: bool, least: int) -> DataFrame:
         found = part.select("lang", "text").mapInArrow(_phrase_counter(size, passes, with_words), COUNTS)
         found = found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
         return written(found.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
 
     sample = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(1e6 * sample_share))
-    basis = counted(sample, longest - 1, [], True, max(1, int(0.8 * min_count * sample_share))).where("words > 0")
-    passes = [_filters(basis, longest)]
+    basis = counted(sample, longest - 1, [], True, max(2, int(0.8 * min_count * sample_share))).where("words > 0")
+    passes = [_parts_filter(basis)]
     found = counted(rows, longest, passes, True, min_count)
     while True:
         parts = found.where(F.col("words").between(1, longest - 1))
         if parts.join(basis, ["lang", "words", "phrase"], "left_anti").isEmpty():
             return found
         basis = parts
-        passes.append(_filters(basis, longest))
+        passes.append(_parts_filter(basis))
         found = written(found.unionByName(counted(rows, longest, passes, False, min_count)), "phrase-counts")
 
 

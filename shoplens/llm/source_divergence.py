@@ -79,13 +79,13 @@ def _prefix_counter(length: int, earlier: int, kept: KeyFilter | None) -> Callab
 
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [word_hashes(group, [word]) for group, word in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))], names=["key"])
+        keys = word_hashes(*(c.to_pylist() for c in batch.columns))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
 
 def filter_of(terms: DataFrame) -> KeyFilter:
     """A filter of rows of a language and the bytes of a term or prefix."""
-    return build_filter(terms.mapInArrow(_hashed, "key long"))
+    return build_filter(terms.mapInArrow(_hashed, "key long"), terms.count())
 
 
 def frequent_terms(docs: DataFrame, text: str = "text", language: str = "lang", min_docs: int = 10) -> DataFrame:
@@ -167,7 +167,7 @@ def compare_sources(
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources, kept = shared.value
-        for lang, names, counted in _term_rows(batches, {k: [s for s, _ in v] for k, v in sources.items()}):
+        for lang, terms, counted in _term_rows(batches, {k: [s for s, _ in v] for k, v in sources.items()}):
             own = np.array([n for _, n in sources[lang]], dtype=np.int64) + 2 * kept[lang]
             all_terms = own.sum() - 2 * kept[lang] * (len(own) - 1)
             p = parts_per_billion(counted + 2, own)
@@ -180,12 +180,12 @@ def compare_sources(
                 more = np.flatnonzero((counted[:, i] > 0) & (p[:, i] > q))
                 values = _difference(p[more, i], q[more])
                 if len(more) > top_terms:
-                    best_values = values >= np.partition(values, -top_terms)[-top_terms]
-                    more, values = more[best_values], values[best_values]
-                best = sorted(zip((-values).tolist(), (names[m] for m in more), strict=True))[:top_terms]
+                    highest = values >= np.partition(values, -top_terms)[-top_terms]
+                    more, values = more[highest], values[highest]
+                best = sorted(zip((-values).tolist(), terms.take(pa.array(more)).to_pylist(), strict=True))[:top_terms]
                 yield _part(lang, sources[lang][i][0], "term", [t.decode() for _, t in best], [-v for v, _ in best])
 
-    by_term = counts.repartition("lang", "term").sortWithinPartitions("lang", "term")
+    by_term = counts.groupBy("lang", "term").agg(F.collect_list("source").alias("sources"), F.collect_list("n").alias("counts"))
     compared = by_term.mapInArrow(compare, "lang string, source string, part string, item string, value long")
     # Languages without kept terms have no counts, but their sources still make pairs.
     others = groups.select("lang", F.col("source").alias("item"))
@@ -202,26 +202,19 @@ def _part(lang: str, source: str, part: str, items: list[str], values: Iterable[
     )
 
 
-def _term_rows(batches: Iterable[pa.RecordBatch], sources: dict[str, list[str]]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """``language, terms, counts`` with a row per term and a column per source, from rows sorted by language and term."""
+def _term_rows(batches: Iterable[pa.RecordBatch], sources: dict[str, list[str]]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """``language, terms, counts`` with a row per term and a column per source."""
     column = {lang: {s: i for i, s in enumerate(names)} for lang, names in sources.items()}
-    lang, names, cells = None, [], []
-
-    def matrix() -> np.ndarray:
-        filled = np.zeros((len(names), len(sources[lang])), dtype=np.int64)
-        rows, columns, n = np.array(cells, dtype=np.int64).T
-        filled[rows, columns] = n
-        return filled
-
     for batch in batches:
-        found = batch.to_pydict()
-        for key, source, term, n in zip(found["lang"], found["source"], found["term"], found["n"], strict=True):
-            if key != lang or (term != names[-1] and len(names) * len(sources[lang]) >= MATRIX_CELLS):
-                if names:
-                    yield lang, names, matrix()
-                lang, names, cells = key, [], []
-            if not names or term != names[-1]:
-                names.append(term)
-            cells.append((len(names) - 1, column[key][source], n))
-    if names:
-        yield lang, names, matrix()
+        langs = batch.column(0).dictionary_encode()
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            rows = batch.filter(pc.equal(langs.indices, code))
+            step = max(1, MATRIX_CELLS // len(sources[lang]))
+            for at in range(0, rows.num_rows, step):
+                part = rows.slice(at, step)
+                counted = np.zeros((part.num_rows, len(sources[lang])), dtype=np.int64)
+                names = part.column(2).flatten().dictionary_encode()
+                order = np.array([column[lang][s] for s in names.dictionary.to_pylist()], dtype=np.int64)
+                row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column(2)).to_numpy())
+                counted[row, order[names.indices.to_numpy()]] = part.column(3).flatten().to_numpy()
+                yield lang, part.column(1), counted

@@ -24,10 +24,13 @@ class WordChunk:
     lengths: np.ndarray
 
 
-def word_hashes(group: str, words: list[bytes]) -> np.ndarray:
-    """An unsigned 64-bit hash of each word together with its group."""
-    seed = xxhash.xxh64_intdigest(group.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def word_hashes(groups: str | list[str], words: list[bytes]) -> np.ndarray:
+    """An unsigned 64-bit hash of each word together with its group: one for all words, or one for each."""
+    if isinstance(groups, str):
+        seed = xxhash.xxh64_intdigest(groups.encode())
+        return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    seeds = {g: xxhash.xxh64_intdigest(g.encode()) for g in set(groups)}
+    return np.fromiter((xxhash.xxh64_intdigest(w, seeds[g]) for g, w in zip(groups, words, strict=True)), np.uint64, len(words))
 
 
 def word_chunks(

@@ -66,7 +66,7 @@ def test_shares_are_exact_beyond_64_bits():
 def test_filter_never_misses_a_member(spark):
     rng = np.random.default_rng(1)
     keys = rng.integers(-(2**63), 2**63 - 1, 5000)
-    made = build_filter(spark.createDataFrame([(int(k),) for k in keys] + [(None,)], "key long"))
+    made = build_filter(spark.createDataFrame([(int(k),) for k in keys] + [(None,)], "key long"), 5000)
     assert made.has(keys.view(np.uint64)).all()
     assert made.has(rng.integers(-(2**63), 2**63 - 1, 5000).view(np.uint64)).mean() < 0.05
-    assert not build_filter(spark.createDataFrame([], "key long")).has(keys.view(np.uint64)).any()
+    assert not build_filter(spark.createDataFrame([], "key long"), 0).has(keys.view(np.uint64)).any()

@@ -151,7 +151,8 @@ def frequent_phrases(
 
     def counted(part: DataFrame, size: int, passes: list[KeyFilter], with_words: bool, least: int) -> DataFrame:
         found = part.select("lang", "text").mapInArrow(_phrase_counter(size, passes, with_words), COUNTS)
-        found = found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+        # A chunk's phrases are distinct already, so they go straight to their task, without a second count before the shuffle.
+        found = found.repartition("lang", "words", "phrase").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
         return written(found.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
 
     sample = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(1e6 * sample_share))

@@ -64,8 +64,11 @@ def _prefix_counter(length: int, earlier: int, kept: KeyFilter | None) -> Callab
             docs = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
             used = wanted[chunk.codes]
             span = 2 * len(prefixes.dictionary)
-            found = np.unique(docs[used] * span + key[chunk.codes[used]]) % max(span, 1)
-            keys, documents = np.unique(found, return_counts=True)
+            found = np.sort(docs[used] * span + key[chunk.codes[used]])
+            found = found[np.diff(found, prepend=-1) != 0] % max(span, 1)
+            documents = np.bincount(found)
+            keys = np.flatnonzero(documents)
+            documents = documents[keys]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.repeat(chunk.group, len(keys)), prefixes.dictionary.take(pa.array(keys // 2)),
@@ -128,6 +131,7 @@ def term_counts(docs: DataFrame, terms: DataFrame, text: str = "text", language:
             )
 
     counted = rows.mapInArrow(count, "lang string, source string, term binary, n long")
+    counted = counted.repartition("lang", "source", "term")  # distinct per chunk already, so no second count before the shuffle
     return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(terms, ["lang", "term"], "left_semi")
 
 
@@ -186,13 +190,14 @@ def compare_sources(
                 yield _part(lang, sources[lang][i][0], "term", [t.decode() for _, t in best], [-v for v, _ in best])
 
     by_term = counts.groupBy("lang", "term").agg(F.collect_list("source").alias("sources"), F.collect_list("n").alias("counts"))
-    compared = by_term.mapInArrow(compare, "lang string, source string, part string, item string, value long")
+    compared = written(by_term.mapInArrow(compare, "lang string, source string, part string, item string, value long"), "source-differences")
     # Languages without kept terms have no counts, but their sources still make pairs.
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.join(others, "lang").where("source != item").select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
-    summed = compared.unionByName(pairs).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
-    return summed.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    pairs = compared.where("part = 'pair'").unionByName(pairs).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item"))
+    best = compared.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top_terms)
+    return pairs.withColumn("rank", rank).unionByName(best)
 
 
 def _part(lang: str, source: str, part: str, items: list[str], values: Iterable[int]) -> pa.RecordBatch:

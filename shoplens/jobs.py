@@ -9,6 +9,7 @@ read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.orders import current_orders, orders_with_day
@@ -19,16 +20,21 @@ from .plans import high_value as hv
 from .plans import leads as ld
 from .plans import pipelines as pl
 from .plans import profiling as pf
+from .plans import repeat_orders
 from .plans import revenue as rv
+from .plans import revenue_causes as causes
 from .plans import segments as sg
 from .plans import validation as va
 from .plans.clicks import campaign_click_attribution as attribute_clicks
 from .plans.contacts import marketing_contact_list as contact_list
 from .plans.identity import resolve_customer_identities
+from .plans.sales_facts import publish_sales
 from .session import work_path
 from .sources import csv as csv_io
 from .sources import loaders
 from .sources.tables import SCHEMAS, ShopTables, table_path
+from .sources.versions import PublishedTables
+from .streaming.order_history import OrderHistory
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -461,3 +467,32 @@ def campaign_click_attribution(spark: SparkSession, tables_dir: str) -> DataFram
 def marketing_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return contact_list(t.customers, t.leads)
+
+
+def revenue_drop_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return causes.revenue_drop_causes(t.order_items, t.order_feed, t.products, t.categories, t.customers)
+
+
+def sales_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sales tables in the shared work folder and read the sales back."""
+    t = _t(spark, tables_dir)
+    tables = PublishedTables(spark, work_path(spark, "sales"))
+    publish_sales(tables, t.order_items, t.order_feed, t.products, t.categories, t.customers)
+    return tables.read("sales")
+
+
+def repeat_order_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from earlier periods, save the model in the shared work folder and score with the saved one."""
+    feed = _t(spark, tables_dir).order_feed
+    model, _ = repeat_orders.learn(feed)
+    path = work_path(spark, "repeat-order-model")
+    model.save(path)
+    return repeat_orders.score(feed, PipelineModel.load(path))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the whole feed as a history in the shared work folder and read every order's states back."""
+    history = OrderHistory(spark, work_path(spark, "order-history"))
+    history.add_batch(_t(spark, tables_dir).order_feed, 0)
+    return history.intervals()

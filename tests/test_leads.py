@@ -181,6 +181,12 @@ def test_validation_counts_every_rule(spark):
     assert counts[("full_name", "present")] == 0
 
 
+def test_email_rule_skips_missing_emails_only(spark):
+    rows = [lead(i, email=e) for i, e in enumerate([None, "", "NA", " ", "no at sign", "a@b"])]
+    counts = {(r.column, r.rule): r.failures for r in lead_rule_counts(frame(spark, rows)).collect()}
+    assert counts[("email_address", "contains_at")] == 2
+
+
 def test_validation_raises_with_all_rules(spark):
     rows = [lead(0, email="bad", gender="Unknown")]
     with pytest.raises(LeadValidationError) as err:

@@ -24,12 +24,15 @@ MODULES = [
     "shoplens.plans.campaigns",
     "shoplens.plans.revenue",
     "shoplens.plans.catalog",
+    "shoplens.plans.revenue_causes",
+    "shoplens.plans.sales_facts",
     "shoplens.plans.clicks",
     "shoplens.plans.contacts",
     "shoplens.plans.identity",
     "shoplens.plans.segments",
     "shoplens.sources.loaders",
     "shoplens.sources.csv",
+    "shoplens.streaming.order_history",
 ]
 
 

@@ -51,7 +51,7 @@ class LanguageFilter:
 def letter_runs(text: str) -> str:
     """Lower-cased words of letters, one space around each; empty if there is no letter."""
     words = NOT_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} " if words else ""
+    return f" {words} " if any(map(str.isalpha, words)) else ""  # signs like ½ count as word characters, but are no letters
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:

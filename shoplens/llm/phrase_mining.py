@@ -19,7 +19,6 @@ three named columns are read, so other columns may have any name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -34,16 +33,15 @@ from .word_chunks import word_chunks, word_hashes
 
 SAMPLE_SHARE = 0.1
 STOPS = b".,;:!?\n\x0b\x0c\r"
-WORDS_AND_STOPS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
+STOP = b"."
+PREPARED = bytes(STOP[0] if b in STOPS else bytes([b]).lower()[0] for b in range(256))
 NO_LANGUAGE = "und"
 COUNTS = "lang string, words int, phrase string, n long"
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """The text's words with A to Z lower-cased; runs of stops stand between pieces, and after the last one."""
-    found = WORDS_AND_STOPS.findall(text.lower())
-    found.append(b".")
-    return found
+    """The text's words with A to Z lower-cased; a stop stands at the end of each piece."""
+    return [*text.translate(PREPARED).replace(STOP, b" . ").split(), STOP]
 
 
 def _longer(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -70,7 +68,7 @@ def _phrase_counter(longest: int, passes: list[KeyFilter], with_words: bool) ->
         for chunk in word_chunks(batches, words_of):
             words, codes = chunk.distinct, chunk.codes
             texts = words.to_pylist()
-            stop = np.fromiter((w[0] in STOPS for w in texts), bool, len(texts))
+            stop = np.fromiter((w == STOP for w in texts), bool, len(texts))
             if with_words:
                 n = np.where(stop, 0, np.bincount(codes, minlength=len(texts)))
                 used = np.flatnonzero(n)

@@ -58,3 +58,8 @@ def test_tables_without_rows_or_labels(spark):
     unlabelled = documents(spark, [(1, "some words", None, None), (2, "...", None, None)])
     assert [r.doc_id for r in li.keep_known_languages(unlabelled).collect()] == [1]
     assert {r.lang_pred for r in li.identify_languages(unlabelled).collect()} == {"und"}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    names, scores = li.score_texts(li.train(labelled(spark)), ["½ ①", "²", "½ the garden"])
+    assert names == ["und", "und", "en"] and scores[:2].tolist() == [0, 0]

@@ -47,7 +47,7 @@ def build_filter(keys: DataFrame, n: int, key: str = "key", most_bits: int = MOS
     places = F.array(F.col(key).bitwiseAND(size - 1), F.shiftrightunsigned(key, 32).bitwiseAND(size - 1))
     bits = keys.where(F.col(key).isNotNull()).select(F.explode(places).alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("word"))
-    found = words.toPandas()
+    found = words.toArrow()  # never as Python rows, which would take far more memory
     filled = np.zeros(size >> 6, dtype=np.uint64)
-    filled[found["at"].to_numpy(np.int64)] = found["word"].to_numpy(np.int64).view(np.uint64)
+    filled[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
     return KeyFilter(filled)

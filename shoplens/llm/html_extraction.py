@@ -6,14 +6,16 @@ a node of that tree is:
 
 - content: how evenly its text is spread over different wordings.  Text that is the same
   on every page has none, text that never repeats has the most;
-- presentation: how much the elements around it vary between pages.
+- presentation: how much the number of such elements varies between pages.
 
-A branch that scores low on both is template, and its text is removed from each page.
+A branch that scores low on both is template, and its text is removed from each page.  Every
+branch is scored, inside articles too.  Pages of a site with equal texts count once, so that
+copies of an article don't look like template.
 
-Markup decides where it is explicit: text in menus, footers, sidebars, forms, adverts,
-notices and reader comments always goes, and on a page that marks its article (or main part)
-that part is the result, so articles that a site repeats stay whole.  The style tree
-decides for everything else, on sites of at least ``min_pages`` pages.
+Markup is the other sign.  Text in menus, footers, sidebars, forms, adverts, notices and reader
+comments always goes.  For all other text, the place says how important it is before any page
+is compared: most in a marked article or main part, least outside these on a page that has its
+text in them.  The more different pages a site has, the less the place counts.
 
 Character references are decoded, white space within a block becomes one space, and blocks
 are joined in page order by one space.
@@ -32,7 +34,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written
@@ -41,12 +43,12 @@ from .batches import texts_of
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|<\Z",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 NAMES = re.compile(r"[a-z]+")
 
 INLINE = frozenset(
@@ -64,12 +66,14 @@ NOISE_NAMES = frozenset(
 # Words that may stand beside a noise word in one name, as in "site-footer"; any other word leaves the name in doubt.
 BESIDE_NOISE = frozenset(
     "site page main header list box block section area wrapper container bar button buttons link links widget post posts "
-    "item items inner slot unit x".split()
+    "item items inner slot unit x article text content title".split()
 )
 NEVER_NOISE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 
 NEUTRAL, MAIN, ARTICLE, NOISE = range(4)
-BLOCKS = "array<struct<path:long,place:int,text:string>>"
+# A node's lowest two bits say where it lies; the list gives the importance of each place before pages are compared.
+OUTSIDE, UNMARKED, MARKED = range(3)
+IMPORTANCE = [0.2, 0.5, 1.0]
 
 
 @lru_cache(maxsize=10_000)
@@ -139,42 +143,61 @@ def blocks(page: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def style_nodes(found: list[tuple[int, int, str]]) -> tuple[int, list[tuple[int, str]]]:
+    """What the page is about, as a hash, and ``(node, text)`` of each of its blocks.
+
+    A node is a path of the site's style tree together with its place.
+    """
+    marked = sum(len(text) for _, place, text in found if place != NEUTRAL)
+    elsewhere = OUTSIDE if 2 * marked > sum(len(text) for _, _, text in found) else UNMARKED
+    nodes = [(path & ~3 | (elsewhere if place == NEUTRAL else MARKED), text) for path, place, text in found]
+    own = [text for node, text in nodes if node & 3 != OUTSIDE]
+    return xxhash.xxh64_intdigest("\n".join(own)) >> 1, nodes
+
+
 def parse_pages(pages: DataFrame, page: str, key: str, url: str) -> DataFrame:
-    """``key, url, site, place, blocks`` of every page; ``place`` is where its main text lies."""
+    """``key, url, site, subject, blocks`` of every page; equal subjects mean copies of one text."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.struct([("path", pa.int64()), ("place", pa.int32()), ("text", pa.string())])
+        block = pa.struct([("node", pa.int64()), ("text", pa.string())])
         for batch in batches:
-            found = [blocks(t) for t in texts_of(batch.column(3))]
-            places = pa.array([max((b[1] for b in own), default=NEUTRAL) for own in found], pa.int32())
-            columns = [*batch.columns[:3], places, pa.array(found, pa.list_(block))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "url", "site", "place", "blocks"])
+            found = [style_nodes(blocks(text)) for text in texts_of(batch.column(3))]
+            subjects = pa.array([subject for subject, _ in found], pa.int64())
+            columns = [*batch.columns[:3], subjects, pa.array([nodes for _, nodes in found], pa.list_(block))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "url", "site", "subject", "blocks"])
 
     site = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), site.alias("site"), F.col(page).cast("string"))
-    return rows.mapInArrow(parse, f"key {rows.schema['key'].dataType.simpleString()}, url string, site string, place int, blocks {BLOCKS}")
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, url string, site string, subject long"
+    return rows.mapInArrow(parse, f"{schema}, blocks array<struct<node:long,text:string>>")
 
 
-def _entropy(rows: DataFrame, node: list[str], value: str) -> DataFrame:
-    """The entropy of ``value`` within each node, from 0 (always the same) to 1 (never the same)."""
-    counts = rows.groupBy(*node, value).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n")
-    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-    return counts.groupBy(*node).agg(F.when(total > 1, entropy).otherwise(1.0).alias(f"{value}_entropy"))
+def _entropy(rows: DataFrame, value: str) -> DataFrame:
+    """``site, node, n, entropy`` of ``value`` within each node, from 0 (always the same) to 1 (never the same)."""
+    counts = rows.groupBy("site", "node", value).agg(F.count(F.lit(1)).alias("times"))
+    n = F.sum("times")
+    entropy = (F.log(n) - F.sum(F.col("times") * F.log("times")) / n) / F.log(n)
+    return counts.groupBy("site", "node").agg(n.alias("n"), F.when(n > 1, entropy).otherwise(1.0).alias("entropy"))
 
 
-def template_paths(parsed: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
-    """``__site, template``: the paths of each site's style tree that hold template text only."""
-    sites = parsed.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-    # The elements around a block are what its page shows at the same level: its neighbours' paths.
-    nodes = parsed.select("site", F.posexplode("blocks").alias("at", "block"), F.col("blocks.path").alias("paths"))
-    nodes = nodes.where(F.col("block.place") == NEUTRAL).select(
-        "site", F.col("block.path").alias("path"), F.xxhash64("block.text").alias("content"),
-        F.xxhash64(F.get("paths", F.col("at") - 1), F.get("paths", F.col("at") + 1)).alias("presentation"),
-    )
-    scored = _entropy(nodes, ["site", "path"], "content").join(_entropy(nodes, ["site", "path"], "presentation"), ["site", "path"])
-    low = scored.where(F.greatest("content_entropy", "presentation_entropy") < min_importance)
-    return low.join(sites, "site").groupBy(F.col("site").alias("__site")).agg(F.collect_set("path").alias("template"))
+def _expected(node: Column) -> Column:
+    """How important the place of ``node`` makes it."""
+    return F.get(F.array(*map(F.lit, IMPORTANCE)), node.bitwiseAND(F.lit(3)).cast("int"))
+
+
+def score_nodes(parsed: DataFrame, place_weight: float) -> DataFrame:
+    """``site, node, importance``: the style tree of every site.
+
+    The place counts as much as ``place_weight`` further pages would.
+    """
+    found = parsed.select("site", "subject", F.explode("blocks").alias("block"))
+    found = found.select("site", "subject", F.col("block.node").alias("node"), F.xxhash64("block.text").alias("content")).distinct()
+    content = _entropy(found, "content").select("site", "node", F.col("entropy").alias("content"))
+    per_page = found.groupBy("site", "node", "subject").agg(F.count(F.lit(1)).alias("blocks"))
+    presentation = _entropy(per_page, "blocks").withColumnRenamed("entropy", "presentation")
+    others = F.col("n") - 1
+    importance = (F.greatest("content", "presentation") * others + _expected(F.col("node")) * place_weight) / (others + place_weight)
+    return content.join(presentation, ["site", "node"]).select("site", "node", importance.alias("importance"))
 
 
 def extract_main_text(
@@ -182,21 +205,18 @@ def extract_main_text(
     page: str = "html",
     key: str = "page_id",
     url: str = "url",
-    min_pages: int = 5,
     min_importance: float = 0.3,
+    place_weight: float = 4.0,
 ) -> DataFrame:
     """``key, url, text, n_chars`` of every page."""
     parsed = written(parse_pages(pages, page, key, url), "parsed-pages")
-    # Only pages without a marked article or main part need their site's template.
-    marked = parsed.where(F.col("place") != NEUTRAL).withColumn("template", F.lit(None).cast("array<bigint>"))
-    plain = parsed.where(F.col("place") == NEUTRAL)
-    template = template_paths(parsed, min_pages, min_importance)
-    plain = plain.join(template, F.col("site") == F.col("__site"), "left").drop("__site")
-    joined = marked.unionByName(plain)
-    kept = F.filter(
-        "blocks",
-        lambda b: (b["place"] == F.col("place")) & (F.col("template").isNull() | ~F.array_contains("template", b["path"])),
-    )
+    # Only nodes that the tree judges otherwise than their place does are sent back to the pages.
+    tree = score_nodes(parsed, place_weight)
+    judged = tree.where((F.col("importance") >= min_importance) != (_expected(F.col("node")) >= min_importance))
+    judged = written(judged.groupBy(F.col("site").alias("__site")).agg(F.collect_set("node").alias("__judged")), "style-trees")
+    joined = parsed.join(judged, F.col("site") == F.col("__site"), "left")
+    otherwise = F.coalesce("__judged", F.array().cast("array<bigint>"))
+    kept = F.filter("blocks", lambda b: (_expected(b["node"]) >= min_importance) != F.array_contains(otherwise, b["node"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
     return joined.select(F.col("key").alias(key), F.col("url").alias(url), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")

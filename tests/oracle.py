@@ -9,7 +9,7 @@ import os
 import duckdb
 
 SHOP_TABLES = ["customers", "leads", "order_feed", "order_items", "products", "categories", "marketing_campaigns",
-               "campaign_clicks"]
+               "campaign_clicks", "site_events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,7 @@ from .plans import validation as va
 from .plans.clicks import campaign_click_attribution as attribute_clicks
 from .plans.contacts import marketing_contact_list as contact_list
 from .plans.identity import resolve_customer_identities
+from .plans.json_profile import profile_json
 from .plans.sales_facts import publish_sales
 from .session import work_path
 from .sources import csv as csv_io
@@ -496,3 +497,8 @@ def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = OrderHistory(spark, work_path(spark, "order-history"))
     history.add_batch(_t(spark, tables_dir).order_feed, 0)
     return history.intervals()
+
+
+def profile_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the site events' JSON texts hold, with which types and how often."""
+    return profile_json(_t(spark, tables_dir).site_events)

@@ -35,6 +35,10 @@ SCHEMAS = {
         "revenue DOUBLE"
     ),
     "campaign_clicks": "click_id BIGINT, campaign_id STRING, customer_id BIGINT, clicked_at TIMESTAMP_NTZ",
+    "site_events": (
+        "event_id BIGINT, visitor_id BIGINT, happened_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, event_type STRING, "
+        "order_id BIGINT, campaign_id STRING, props STRING"
+    ),
 }
 
 

@@ -30,7 +30,9 @@ from .plans.contacts import marketing_contact_list as contact_list
 from .plans.identity import resolve_customer_identities
 from .plans.json_profile import profile_json
 from .plans.sales_facts import publish_sales
-from .session import work_path
+from .plans.shared_buyers import buyers_shared_by_sources as shared_buyers
+from .plans.shared_buyers import daily_buyers
+from .session import work_path, written
 from .sources import csv as csv_io
 from .sources import loaders
 from .sources.tables import SCHEMAS, ShopTables, table_path
@@ -502,3 +504,8 @@ def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields the site events' JSON texts hold, with which types and how often."""
     return profile_json(_t(spark, tables_dir).site_events)
+
+
+def buyers_shared_by_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily summaries of the buyers in the shared work folder and answer from these alone."""
+    return shared_buyers(written(daily_buyers(_t(spark, tables_dir).order_feed), "daily-buyers"))

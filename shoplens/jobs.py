@@ -27,6 +27,7 @@ from .plans import segments as sg
 from .plans import validation as va
 from .plans.clicks import campaign_click_attribution as attribute_clicks
 from .plans.contacts import marketing_contact_list as contact_list
+from .plans.dependencies import find_keys_and_dependencies as keys_of_tables
 from .plans.identity import resolve_customer_identities
 from .plans.json_profile import profile_json
 from .plans.sales_facts import publish_sales
@@ -509,3 +510,9 @@ def profile_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
 def buyers_shared_by_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store daily summaries of the buyers in the shared work folder and answer from these alone."""
     return shared_buyers(written(daily_buyers(_t(spark, tables_dir).order_feed), "daily-buyers"))
+
+
+def find_keys_and_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns identify the rows of the order lines and the order feed, and which determine others."""
+    t = _t(spark, tables_dir)
+    return keys_of_tables({"order_items": t.order_items, "order_feed": t.order_feed})

@@ -27,7 +27,9 @@ from .plans import segments as sg
 from .plans import validation as va
 from .plans.clicks import campaign_click_attribution as attribute_clicks
 from .plans.contacts import marketing_contact_list as contact_list
+from .plans.demand import forecast_demand
 from .plans.dependencies import find_keys_and_dependencies as keys_of_tables
+from .plans.erasure import ANONYMIZED, REMOVED_FROM, erase_customers, ids_divisible_by
 from .plans.identity import resolve_customer_identities
 from .plans.json_profile import profile_json
 from .plans.sales_facts import publish_sales
@@ -516,3 +518,16 @@ def find_keys_and_dependencies(spark: SparkSession, tables_dir: str) -> DataFram
     """Which columns identify the rows of the order lines and the order feed, and which determine others."""
     t = _t(spark, tables_dir)
     return keys_of_tables({"order_items": t.order_items, "order_feed": t.order_feed})
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many units of each product will be ordered in the next four weeks."""
+    t = _t(spark, tables_dir)
+    return forecast_demand(t.order_items, t.order_feed, t.products)
+
+
+def erase_customer_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the shop's tables without every customer whose id is divisible by 100, and count what changed."""
+    t = _t(spark, tables_dir)
+    tables = {name: getattr(t, name) for name in [*REMOVED_FROM, *ANONYMIZED]}
+    return erase_customers(PublishedTables(spark, work_path(spark, "after-erasure")), tables, ids_divisible_by(tables))

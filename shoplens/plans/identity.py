@@ -7,7 +7,7 @@ these links transitively, so A~B by email and B~C by phone puts A, B, C together
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.contact import normalize_email, standard_phone
@@ -16,12 +16,16 @@ from ..operators.components import connected_components
 from .customers import _PHONE_SQL
 
 
+def contact_keys(email: str, phone: str, country_code: str = "91") -> list[Column]:
+    """The usable email and the usable phone of a row as keys tagged by kind, each NULL if there is none."""
+    address = normalize_email(email)
+    usable_email = F.when((address != "") & address.contains("@"), F.concat(F.lit("email:"), address))
+    return [usable_email, F.concat(F.lit("phone:"), standard_phone(phone, country_code))]
+
+
 def identity_keys(customers: DataFrame, country_code: str = "91") -> DataFrame:
     """``customer_id, key``: each usable email and phone of a customer, tagged by kind."""
-    email = normalize_email("email")
-    phone = standard_phone("phone", country_code)
-    usable_email = F.when((email != "") & email.contains("@"), F.concat(F.lit("email:"), email))
-    keys = F.array_compact(F.array(usable_email, F.concat(F.lit("phone:"), phone)))
+    keys = F.array_compact(F.array(*contact_keys("email", "phone", country_code)))
     return customers.select("customer_id", F.explode(keys).alias("key"))
 
 

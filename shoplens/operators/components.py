@@ -26,21 +26,25 @@ from ..session import written
 def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node, component`` for every node with a key; component = smallest node id it reaches.
 
-    Rows with a null node or key are ignored.  Joins may meet a very large star;
-    adaptive execution splits such skewed partitions
-    (``spark.sql.adaptive.skewJoin.enabled``).
+    Rows with a null node or key are ignored.  Keys and stars may be very large: what they are
+    joined with is stored first, since adaptive execution splits a skewed partition
+    (``spark.sql.adaptive.skewJoin.enabled``) only where no aggregate feeds the join directly.
     """
     members = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).dropna()
-    heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    shared = heads.where("head < last").drop("last")
-    links = members.join(shared, "key").where("node > head").select("node", "head")
-    centres = star_centres(links).withColumnRenamed("head", "component")
+    centres = star_centres(key_links(members)).withColumnRenamed("head", "component")
     nodes = members.select("node").distinct()
     return nodes.join(centres, "node", "left").select(
         F.col("node").alias(node), F.coalesce("component", "node").alias("component")
     )
 
 
+def key_links(members: DataFrame) -> DataFrame:
+    """``node, head``: each member of a key linked to the key's smallest member."""
+    heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    shared = written(heads.where("head < last").drop("last"), "shared-keys")
+    return members.join(shared, "key").where("node > head").select("node", "head")
+
+
 def star_centres(links: DataFrame) -> DataFrame:
     """``node, head`` for every linked node but the smallest of its component, which is ``head``.
 
@@ -51,10 +55,10 @@ def star_centres(links: DataFrame) -> DataFrame:
     while state[0]:
         both = links.union(links.select("head", "node"))
         smallest = both.groupBy("node").agg(F.min("head").alias("low"))
-        smallest = smallest.withColumn("low", F.least("node", "low"))
+        smallest = written(smallest.withColumn("low", F.least("node", "low")), "smallest-neighbours")
         larger = both.where("head > node").join(smallest, "node").select(F.col("head").alias("node"), F.col("low").alias("head"))
-        larger = larger.where("node > head").distinct()
-        lowest = larger.groupBy("node").agg(F.min("head").alias("low"))
+        larger = written(larger.where("node > head").distinct(), "larger-neighbours")
+        lowest = written(larger.groupBy("node").agg(F.min("head").alias("low")), "lowest-neighbours")
         inner = larger.join(lowest, "node").where("head > low").select(F.col("head").alias("node"), F.col("low").alias("head"))
         links = written(lowest.withColumnRenamed("low", "head").union(inner).distinct(), "links")
         before, state = state, _fingerprint(links)

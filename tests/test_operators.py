@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoplens.operators.components import connected_components
+from shoplens.operators.components import connected_components, key_links
 from shoplens.operators.orders import current_orders
 from shoplens.operators.ranking import first_per_key, number_rows
 from shoplens.sources.tables import SCHEMAS
@@ -101,3 +101,22 @@ def test_components_follow_long_chains(spark):
     pairs = [(i, k) for i in range(30) for k in (i, i + 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "node long, key long")).collect()}
     assert set(got.values()) == {0}
+
+
+def test_a_hot_key_is_split_over_several_tasks(spark):
+    rows = spark.range(400_000, numPartitions=8).selectExpr("id AS node", "CASE WHEN id % 2 = 0 THEN -1 ELSE id DIV 4 END AS key")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = key_links(rows)
+        assert len(links.toPandas()) == 199_999 + 100_000
+        assert "skew=true" in links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

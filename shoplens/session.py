@@ -98,7 +98,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
     The folder is removed when this Python process ends.
     """
+    context = spark.sparkContext
     base = ensure_checkpoint_dir(spark)
+    folder = context._jvm.org.apache.hadoop.fs.Path(base)
+    if folder.toUri().getScheme() is None:
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() != "file":  # with a full address, Spark and Arrow open the same folder
+            base = files.makeQualified(folder).toString()
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     atexit.register(_remove, spark, path)
     return path
@@ -106,8 +112,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def _remove(spark: SparkSession, path: str) -> None:
     context = spark.sparkContext
-    if context._jsc is None or context._jsc.sc().isStopped():
-        return
+    if context._jsc is not None and not context._jsc.sc().isStopped():
+        delete_folder(spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, on whichever file system it lies."""
+    context = spark.sparkContext
     target = context._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 

@@ -5,18 +5,21 @@ The order feed lands as files.  A Structured Streaming file source reads them
 skips nor repeats a file) and ``foreachBatch`` merges each batch into two tables:
 
 - the **current orders**, one row per ``order_id`` with its latest version (latest
-  ``updated_at``, then later status) and the statuses seen.  Orders are dealt into buckets by
-  a hash of their id.  A batch reads the buckets it touches, merges its rows into them and
-  writes them anew; the other buckets are neither read nor written.  Late rows win only
-  when they are newer;
-- the **daily deltas**, Parquet partitioned by ``batch_id``: what the touched buckets add
+  ``updated_at``, then later status) and the statuses seen.  Each batch appends the new state of
+  the orders it names and leaves all other rows alone; readers take the latest version.  Late
+  rows win only when they are newer;
+- the **daily deltas**, Parquet partitioned by ``batch_id``: what the batch's orders add
   to each day's figures after the batch, less what they added before.  An order whose day
   or status changes therefore moves between days and between net and lost revenue.
   Daily net revenue is the sum of all deltas per day; revenue deltas are DECIMAL, so the
   sums are exact.
 
-A bucket is stored per batch that changed it, and its newest batch counts.  Every batch
-builds on earlier batches only and overwrites only its own partitions (dynamic partition
+Once the rows appended since the last full copy outnumber it, a batch stores all orders in full again.
+By then as many rows were appended as the copy has, so on average a batch writes in proportion to
+its own rows.  Rows from before the last but one full copy serve nobody.  The writer deletes
+those that it wrote itself, and after a restart leaves the earlier ones to you.
+
+Every batch builds on earlier batches only and overwrites only its own partitions (dynamic partition
 overwrite), so replaying a batch after a crash rewrites the same rows.
 """
 
@@ -28,12 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import iso_date
 from ..operators.orders import LOST_STATUSES, version_key
+from ..session import delete_folder
 from ..sources.tables import SCHEMAS
 from .tables import read_table
 
 STATE_SCHEMA = (
     "order_id BIGINT, customer_id BIGINT, order_date STRING, total_amount DOUBLE, status STRING, "
-    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, bucket INT, batch_id BIGINT"
+    "traffic_source STRING, updated_at TIMESTAMP_NTZ, statuses ARRAY<STRING>, day DATE, full BOOLEAN, batch_id BIGINT"
 )
 DELTA_SCHEMA = "day DATE, orders BIGINT, net_orders BIGINT, net_revenue DECIMAL(38,6), batch_id BIGINT"
 _FEED_COLUMNS = ["customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
@@ -92,30 +96,25 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
-def read_buckets(
-    spark: SparkSession, state_path: str, buckets: list[int] | None = None, before_batch: int | None = None
-) -> DataFrame:
-    """The newest rows of ``buckets`` (all by default), as of the start of ``before_batch``.
+def stored_versions(spark: SparkSession, state_path: str, before_batch: int | None = None) -> tuple[DataFrame, int, int]:
+    """The rows that count at the start of ``before_batch``: the last full batch and all that came after it.
 
-    The newest batch of each bucket comes from the partition names, of which there are
-    few, so the scan opens only the files that count.
+    An order may have several rows; :func:`reduce_versions` leaves its latest state.  Also returns how many of
+    the rows are in the full batch and how many came after it, which takes only the files' footers.
     """
     state = read_table(spark, state_path, STATE_SCHEMA)
-    stored = state.select("bucket", "batch_id").distinct()
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(buckets))
     if before_batch is not None:
-        stored = stored.where(F.col("batch_id") < before_batch)
-    newest = [tuple(r) for r in stored.groupBy("bucket").agg(F.max("batch_id")).collect()]
-    wanted = F.lit(False)
-    for bucket, batch_id in newest:
-        wanted |= (F.col("bucket") == bucket) & (F.col("batch_id") == batch_id)
-    return state.where(wanted)
+        state = state.where(F.col("batch_id") < before_batch)
+    sizes = {(r["batch_id"], r["full"]): r["count"] for r in state.groupBy("batch_id", "full").count().collect()}
+    start = max((batch_id for batch_id, full in sizes if full), default=0)
+    full_rows = sizes.get((start, True), 0)
+    later_rows = sum(rows for (batch_id, _), rows in sizes.items() if batch_id > start)
+    return state.where(F.col("batch_id") >= start), full_rows, later_rows
 
 
 def read_current_orders(spark: SparkSession, state_path: str) -> DataFrame:
     """The current-orders table: latest version of every order and its number of versions."""
-    return read_buckets(spark, state_path).select(
+    return reduce_versions(stored_versions(spark, state_path)[0].drop("day")).select(
         "order_id", *_FEED_COLUMNS, F.size("statuses").cast("long").alias("versions")
     )
 
@@ -137,35 +136,46 @@ def read_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
 
 
 class OrderStateWriter:
-    """``foreachBatch`` function merging one micro-batch into the current orders and daily deltas.
-
-    ``buckets`` must stay the same for the life of the table.  More buckets make small
-    batches cheaper on a large table.
-    """
+    """``foreachBatch`` function merging one micro-batch into the current orders and daily deltas."""
 
-    def __init__(self, state_path: str, daily_path: str | None = None, buckets: int = 32):
+    def __init__(self, state_path: str, daily_path: str | None = None):
         self.state_path = state_path
         self.daily_path = daily_path
-        self.buckets = buckets
+        self.written: dict[int, bool] = {}  # batches that this writer stored, and whether in full
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
         reduced = reduce_versions(batch).persist()
         try:
-            touched = [r[0] for r in reduced.select(bucket).distinct().collect()]
-            old = read_buckets(spark, self.state_path, touched, batch_id).drop("day", "bucket", "batch_id")
-            merged = reduce_versions(old.unionByName(reduced.drop("day"))).persist()
+            stored, full_rows, later_rows = stored_versions(spark, self.state_path, batch_id)
+            stored = stored.drop("day", "full", "batch_id")
+            touched = reduced.select("order_id")
+            old = reduce_versions(stored.join(touched, "order_id", "left_semi")).drop("day").persist()
+            changed = reduce_versions(old.unionByName(reduced.drop("day"))).persist()
             try:
                 if self.daily_path is not None:
-                    self._write_deltas(old, merged, batch_id)
-                stored = merged.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                _overwrite_partitions(stored.repartition("bucket"), self.state_path, ["bucket", "batch_id"])
+                    self._write_deltas(old, changed, batch_id)
+                full = later_rows + changed.count() > full_rows
+                new = changed
+                if full:
+                    new = changed.unionByName(reduce_versions(stored.join(touched, "order_id", "left_anti")))
+                self._store(new, full, batch_id)
             finally:
-                merged.unpersist()
+                changed.unpersist()
+                old.unpersist()
         finally:
             reduced.unpersist()
 
+    def _store(self, orders: DataFrame, full: bool, batch_id: int) -> None:
+        stored = orders.withColumns({"full": F.lit(full), "batch_id": F.lit(batch_id).cast("long")})
+        _overwrite_partitions(stored, self.state_path, ["batch_id", "full"])
+        self.written[batch_id] = full
+        done = sorted(b for b, is_full in self.written.items() if is_full and b < batch_id)
+        if full and done:
+            for old in [b for b in self.written if b < done[-1]]:
+                delete_folder(orders.sparkSession, f"{self.state_path}/batch_id={old}")
+                del self.written[old]
+
     def _write_deltas(self, old: DataFrame, merged: DataFrame, batch_id: int) -> None:
         before = old.withColumn("day", iso_date("order_date"))
         deltas = (

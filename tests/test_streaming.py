@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -78,17 +79,24 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in read_daily_revenue(spark, daily).collect()) == daily_before
 
 
-def test_a_batch_reads_and_writes_only_the_buckets_it_touches(spark, tmp_path):
+def test_batches_write_in_proportion_to_their_rows(spark, tmp_path):
     state = str(tmp_path / "state")
-    writer = OrderStateWriter(state, buckets=16)
-    writer(spark.createDataFrame([order(i, "placed", i % 24) for i in range(400)], SCHEMAS["order_feed"]), 0)
-    for batch_id in range(1, 6):
-        writer(spark.createDataFrame([order(7, "shipped", 30 + batch_id)], SCHEMAS["order_feed"]), batch_id)
-        touched = spark.read.parquet(state).where(F.col("batch_id") == batch_id)
-        assert touched.select("bucket").distinct().count() == 1
-        assert touched.count() < 60
-    current = {r.order_id: r.status for r in read_current_orders(spark, state).collect()}
-    assert len(current) == 400 and current[7] == "shipped" and current[8] == "placed"
+    writer = OrderStateWriter(state)
+    rng = random.Random(5)
+    latest = dict.fromkeys(range(1000), "placed")
+    writer(spark.createDataFrame([order(i, "placed", 0) for i in latest], SCHEMAS["order_feed"]), 0)
+    stored = 1000
+    for batch_id in range(1, 15):
+        ids = rng.sample(sorted(latest), 200)
+        status = "shipped" if batch_id < 10 else "delivered"
+        latest |= dict.fromkeys(ids, status)
+        writer(spark.createDataFrame([order(i, status, batch_id) for i in ids], SCHEMAS["order_feed"]), batch_id)
+        stored += spark.read.parquet(f"{state}/batch_id={batch_id}").count()
+    # Full copies only in batches 6 and 12; the second one makes all rows before the first one useless.
+    assert stored == 1000 + 12 * 200 + 2 * 1000
+    kept = sorted(int(d.split("=")[1]) for d in os.listdir(state) if d.startswith("batch_id="))
+    assert kept == list(range(6, 15))
+    assert {r.order_id: r.status for r in read_current_orders(spark, state).collect()} == latest
 
 
 def test_daily_revenue_moves_with_status(spark):

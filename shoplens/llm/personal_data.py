@@ -4,12 +4,13 @@ Four kinds have a fixed format: emails, IP addresses, payment cards and phone nu
 Their matches seed a search for identifiers that the formats miss (a number in an unusual
 notation, an address without a domain ending):
 
-1. Every mention of an identifier, a seed or any other token that looks like one, gives
-   lexical patterns: its two words to the left, and its neighbours on both sides.
+1. Every mention of an identifier, a seed or anything else that looks like one, gives
+   lexical patterns: its two words to the left, and its neighbours on both sides.  Neighbouring
+   groups of digits, as in a phone number with its area code in brackets, are one mention.
 2. Patterns and instances form a graph.  A pattern scores the share of its instances
    believed to be of a kind; an instance is believed as far as its patterns score
    (noisy or).  Spark repeats both steps a fixed number of times.
-3. Tokens in the context of a high-scoring pattern with enough distinct seeds get the
+3. Mentions in the context of a high-scoring pattern with enough distinct seeds get the
    pattern's kind.
 
 Discovered spans add to the fixed ones and never replace or overlap them.  Positions are
@@ -44,7 +45,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"\S+")
 WRAPPING = "\"'`()[]{}<>.,;:!?*#|"
-CONTEXT_CHARS = 80
+DIGIT_GROUP = re.compile(r"[+(]*[0-9]+(?:[()./-]+[0-9]+)*\)?")
+MOST_DIGITS = 19
+CONTEXT_CHARS = 80  # looked at first; more if a word is longer
 
 SPANS = "array<struct<kind:int,start:int,stop:int>>"
 MENTIONS = "array<struct<kind:int,start:int,stop:int,instance:string,patterns:array<string>>>"
@@ -100,21 +103,56 @@ def spans_text(spans: Iterable[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans)
 
 
+def _words_before(text: str, start: int) -> list[str]:
+    """The two words before ``start``, however long they are."""
+    size = CONTEXT_CHARS
+    while True:
+        words = text[max(0, start - size) : start].lower().split()
+        if len(words) > 2 or size >= start:
+            return words[-2:]
+        size *= 4
+
+
+def _word_after(text: str, end: int) -> str | None:
+    size = CONTEXT_CHARS
+    while True:
+        words = text[end : end + size].lower().split()
+        if len(words) > 1 or end + size >= len(text):
+            return words[0] if words else None
+        size *= 4
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    left = text[max(0, start - CONTEXT_CHARS) : start].lower().split()[-2:]
-    right = text[end : end + CONTEXT_CHARS].lower().split()[:1]
+    left, right = _words_before(text, start), _word_after(text, end)
     found = []
     if len(left) == 2:
         found.append("before " + " ".join(left))
     if left and right:
-        found.append(f"around {left[-1]} {right[0]}")
+        found.append(f"around {left[-1]} {right}")
     return found
 
 
+def _digit_groups(text: str, start: int, limit: int) -> int:
+    """The end of the digit groups from ``start`` on, joined by single spaces or hyphens, or ``start`` if there are none.
+
+    They end before ``limit`` and hold no more digits than the longest format, so a table's numbers aren't one identifier.
+    """
+    end, at, digits = start, start, 0
+    while (group := DIGIT_GROUP.match(text, at, limit)) and (group.end() == len(text) or not text[group.end()].isalnum()):
+        digits += sum("0" <= c <= "9" for c in group[0])
+        if digits > MOST_DIGITS:
+            break
+        end = group.end()
+        if text[end : end + 1] not in (" ", "-"):
+            break
+        at = end + 1
+    return end
+
+
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str, list[str]]]:
-    """Seeds (with their kind) and identifier-like tokens outside them (kind -1), with their patterns.
+    """Seeds (with their kind) and whatever looks like an identifier outside them (kind -1), with their patterns.
 
-    A token looks like an identifier if it has an ``@`` or at least four digits.
+    That is a word with an ``@``, or a word or a run of neighbouring digit groups with at least four digits.
     """
     found = [(k, s, e, text[s:e].lower(), _patterns(text, s, e)) for k, s, e in spans]
     taken = sorted((s, e) for _, s, e in spans)
@@ -123,12 +161,20 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, in
         start = mark.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
-        end = at = TOKEN.match(text, start).end()
+        end = TOKEN.match(text, start).end()
         word = text[start:end]
         s = start + len(word) - len(word.lstrip(WRAPPING))
         e = s + len(word.strip(WRAPPING))
         while i < len(taken) and taken[i][1] <= s:
             i += 1
+        first = s - 1 if s > start and text[s - 1] == "(" and ")" in text[s:end] else s
+        groups_end = _digit_groups(text, first, taken[i][0] if i < len(taken) else len(text))
+        if groups_end >= e:
+            s, e = first, groups_end
+            s += text[s] == "(" and ")" not in text[s:e]
+            e -= text[e - 1] == ")" and "(" not in text[s:e]
+            end = max(end, e)
+        at = end
         if (i == len(taken) or taken[i][0] >= e) and ("@" in text[s:e] or sum("0" <= c <= "9" for c in text[s:e]) >= 4):
             found.append((-1, s, e, text[s:e].lower(), _patterns(text, s, e)))
     return found

@@ -45,6 +45,32 @@ def test_patterns_discover_unseen_identifiers(spark):
     assert clean[10] == clean[0] == "please write to me at <email> today" and clean[12] is None and clean[11] == rows[7][1]
 
 
+def test_digit_groups_are_one_mention():
+    def unknown(text):
+        return [text[s:e] for k, s, e, *_ in pd.mentions(text, pd.fixed_spans(text)) if k < 0]
+
+    assert unknown("call me on (555) 123-4567, or (555 123 4567) at home") == ["(555) 123-4567", "555 123 4567"]
+    assert unknown("card 4111 1111 1111 1112 (expired)") == ["4111 1111 1111 1112"]
+    assert unknown("id AB-1234-x, room 12 or 7b 2024.") == ["AB-1234-x", "2024"]
+    assert unknown("12 +1 555 123 4567 8901") == []  # the format takes all but the first number
+    assert unknown("1234 a@b.c 5678") == ["1234", "5678"]
+    assert unknown("1000 " * 9) == ["1000 1000 1000 1000", "1000 1000 1000 1000", "1000"]
+    assert unknown("(1234") == ["1234"] and unknown("((") == [] and unknown("5") == []
+
+
+def test_context_words_are_never_cut():
+    long = "x" * 500
+    text = f"{long} is 12345 {long}y"
+    assert pd.mentions(text, [])[0][4] == [f"before {long} is", f"around is {long}y"]
+
+
+def test_unusual_phone_numbers_are_found_by_their_context(spark):
+    rows = [(i, f"you can call me at +1 555 010 {1000 + i} after work", "en", "a") for i in range(6)]
+    rows.append((9, "you can call me at (555) 123-4567 after work", "en", "a"))
+    clean = {r.doc_id: r.text for r in pd.redact_personal_data(documents(spark, rows)).collect()}
+    assert set(clean.values()) == {"you can call me at <phone> after work"}
+
+
 def test_no_rows(spark):
     assert pd.find_personal_data(documents(spark, [])).count() == 0
     assert pd.redact_personal_data(documents(spark, [])).count() == 0

@@ -28,7 +28,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written
@@ -261,6 +261,11 @@ def _discovered(scanned: DataFrame, rounds: int, min_seeds: int, min_score: floa
     )
 
 
+def _count_of(spans: str, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(
     docs: DataFrame,
     text: str = "text",
@@ -281,7 +286,7 @@ def find_personal_data(
     rows = rows.withColumn("found", F.coalesce("__found", F.array().cast(SPANS)))
     names = F.array(*[F.lit(k) for k in KINDS])
     every = F.array_sort(F.concat("base", "found"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    counts = [_count_of("base", i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     label = F.transform(every, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"]))
     return rows.select(
         F.col("key").alias(key), *counts, "base_sha256", F.array_join(label, ",").alias("spans"),

@@ -27,6 +27,17 @@ def test_spans_equal_the_plain_patterns():
         assert pd.fixed_spans(text) == plain_spans(text)
 
 
+def test_each_kind_has_its_own_count(spark):
+    rows = [
+        (1, "a@b.example c@d.example e@f.example 10.0.0.1", "en", "a"),
+        (2, "10.0.0.1 10.0.0.2 and +1 555 010 1234", "en", "a"),
+        (3, "card 4111 1111 1111 1111", "en", "a"),
+        (4, None, "en", "a"),
+    ]
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in pd.find_personal_data(documents(spark, rows)).collect()}
+    assert got == {1: (3, 1, 0, 0), 2: (0, 2, 0, 1), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0)}
+
+
 def test_very_long_runs_take_linear_time():
     assert pd.fixed_spans("a" * 2_000_000 + "1" * 2_000_000 + "." * 100_000) == []
 

@@ -186,10 +186,10 @@ def score_phrases(counts: DataFrame, longest: int = 3, min_inside: int = 50) ->
     cuts = cuts.withColumn("score", F.expr("above div below"))
     best = cuts.groupBy("lang", "words", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
 
-    spans = [(start, size) for size in range(2, longest) for start in range(longest - size)]
+    spans = [(start, size) for size in range(2, longest) for start in range(longest - size + 1)]
     if spans:
         inner = F.explode(F.array(*[
-            F.when(F.col("words") > start + size, F.array_join(F.slice("parts", start + 1, size), " ")) for start, size in spans
+            F.when((F.col("words") > size) & (F.col("words") >= start + size), F.array_join(F.slice("parts", start + 1, size), " ")) for start, size in spans
         ]))
         holders = phrases.select("lang", "a", inner.alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("inside"))
         best = best.join(holders, ["lang", "phrase"], "left").where(F.col("inside").isNull() | (100 * F.col("inside") < min_inside * F.col("a")))

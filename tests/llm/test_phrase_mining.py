@@ -63,3 +63,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**12 + 7, 3 * 10**12 + 11, 4 * 10**12 + 1
     counts = spark.createDataFrame([("en", 2, "x y", a), ("en", 1, "x", left), ("en", 1, "y", right)], pm.COUNTS)
     assert pm.score_phrases(counts).first().score == 10**6 * a * a // (left * right)
+
+
+@pytest.mark.parametrize("longer", ["in new york", "new york in"])
+def test_phrases_inside_a_longer_one_are_left_out(spark, longer):
+    rows = [(i, longer if i % 3 else "new york", "en", "a") for i in range(30)]
+    got = sorted(map(tuple, pm.collocations(documents(spark, rows)).collect()))
+    assert got == expected(rows, 10, 2000) and [r[2] for r in got] == [longer]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date
-from ..session import written
+from ..session import work_path, written
 
 CUT_OFF = date(2024, 10, 1)
 HORIZON_DAYS = 90
@@ -60,9 +60,16 @@ def labelled_figures(orders: DataFrame, cut_off: date, horizon_days: int = HORIZ
 
 
 def fit(labelled: DataFrame) -> PipelineModel:
-    """A model of ``again``."""
+    """A model of ``again``.
+
+    It is stored and read back: a freshly fitted model holds on to the session, which Spark can't send to its tasks once
+    anything in that session has been observed.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="figures")
-    return Pipeline(stages=[assembler, LogisticRegression(featuresCol="figures", labelCol="again", regParam=0.001)]).fit(labelled)
+    model = Pipeline(stages=[assembler, LogisticRegression(featuresCol="figures", labelCol="again", regParam=0.001)]).fit(labelled)
+    path = work_path(labelled.sparkSession, "fitted-model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def learn(feed: DataFrame, cut_off: date = CUT_OFF, horizon_days: int = HORIZON_DAYS) -> tuple[PipelineModel, dict[str, float]]:

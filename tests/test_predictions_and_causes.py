@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplens.plans import repeat_orders as ro
@@ -32,6 +33,16 @@ def test_scores_rank_customers_and_ignore_later_rows(spark, data_root, tmp_path)
     assert same.where("other is null or score is null or abs(other - score) > 1e-9").isEmpty()
 
 
+def test_models_work_in_a_session_with_observations(spark):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [(float(i % 2), *[0.0] * (len(ro.FEATURES) - 1)) for i in range(20)]
+    labelled = spark.createDataFrame(rows, ro.FEATURES).withColumn("again", F.col(ro.FEATURES[0]))
+    scored = ro.fit(labelled).transform(labelled)
+    assert BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="again").evaluate(scored) == 1.0
+
+
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="nothing to learn from"):
         ro.learn(spark.createDataFrame([], SCHEMAS["order_feed"]))

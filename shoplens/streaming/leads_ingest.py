@@ -41,7 +41,7 @@ from ..plans.leads import (
     strip_whitespace,
 )
 from ..sources.tables import SCHEMAS
-from .tables import read_table
+from .tables import files_per_batch, read_table
 
 REPORT_SCHEMA = "source_file STRING, rows_before BIGINT, rows_after BIGINT, batch_id BIGINT"
 INGESTED_SCHEMA = (
@@ -128,11 +128,15 @@ def start_leads_ingest(
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start cleaning landed lead files (Parquet with the leads columns) into ``tables``."""
+    """Start cleaning landed lead files (Parquet with the leads columns) into ``tables``.
+
+    A batch takes up to ``max_bytes_per_trigger`` if given, however many files that are.
+    """
     stream = (
         spark.readStream.schema(SCHEMAS["leads"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**files_per_batch(max_files_per_trigger, max_bytes_per_trigger))
         .parquet(source_path)
     )
     writer = stream.writeStream.foreachBatch(LeadBatchWriter(tables)).option("checkpointLocation", checkpoint_path)
@@ -141,10 +145,15 @@ def start_leads_ingest(
 
 
 def run_leads_ingest(
-    spark: SparkSession, source_path: str, tables: LeadTables, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_path: str,
+    tables: LeadTables,
+    checkpoint_path: str,
+    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Process every landed lead file now and wait until done."""
-    query = start_leads_ingest(spark, source_path, tables, checkpoint_path, max_files_per_trigger, True)
+    query = start_leads_ingest(spark, source_path, tables, checkpoint_path, max_files_per_trigger, True, max_bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

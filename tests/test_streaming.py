@@ -133,3 +133,10 @@ def test_lead_ingest_matches_batch_cleaning_and_ignores_relanding(spark, tmp_pat
     report = sorted((r.batch_id, r.source_file, r.rows_before, r.rows_after) for r in tables.read_report(spark).collect())
     assert report == [(0, "in/a.csv", 3, 2), (1, "in/b.csv", 3, 1), (2, "in/a.csv", 3, 0)]
     assert tables.read_cleaned(spark).where(F.col("line_no").isNull()).count() == 0
+
+    # However many files there are, a batch takes all that fit into its bytes.
+    at_once = LeadTables(str(tmp_path / "ingested_at_once"), str(tmp_path / "report_at_once"))
+    files = os.path.join(landing, "*", "*.parquet")
+    run_leads_ingest(spark, files, at_once, str(tmp_path / "ckpt_at_once"), max_bytes_per_trigger=1 << 20)
+    assert sorted((r.source_file, r.line_no) for r in at_once.read_cleaned(spark).collect()) == expected
+    assert [r.batch_id for r in at_once.read_report(spark).select("batch_id").distinct().collect()] == [0]

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import ymd_date
 from ..functions.text import has_text, strip_ws
 from ..plans.leads import LEAD_COLUMNS, age_out_of_range, email_lacks_at, null_missing_text, numeric_age
-from .tables import read_table
+from .tables import files_per_batch, read_table
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 PARSED_FIELDS = ["source_file", "landed_at", "line_no", "rows_before", "problem", *LEAD_COLUMNS]
@@ -143,20 +143,28 @@ class LeadFileTables:
 
 
 def start_lead_files(
-    spark: SparkSession, folder: str, tables: LeadFileTables, checkpoint: str, max_files: int = 100, available_now: bool = True
+    spark: SparkSession,
+    folder: str,
+    tables: LeadFileTables,
+    checkpoint: str,
+    max_files: int = 100,
+    available_now: bool = True,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Start cleaning the CSV files below ``folder``: those there now, or with ``available_now=False`` all to come.
 
-    Files are taken by modification time, up to ``max_files`` per batch.  Within a batch the first row of an email
-    is the one in the earliest file, so the result does not depend on ``max_files``.
+    Files are taken by modification time, up to ``max_files`` per batch, or up to ``max_bytes`` if
+    given.  Within a batch the first row of an email is the one in the earliest file, so the result does not depend on either.
     """
-    options = {"maxFilesPerTrigger": max_files, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    options = files_per_batch(max_files, max_bytes) | {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**options).load(folder)
     writer = new_leads(files, folder).writeStream.outputMode("update").foreachBatch(tables.write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def clean_landed_files(spark: SparkSession, folder: str, tables: LeadFileTables, checkpoint: str, max_files: int = 100) -> None:
+def clean_landed_files(
+    spark: SparkSession, folder: str, tables: LeadFileTables, checkpoint: str, max_files: int = 100, max_bytes: int | None = None
+) -> None:
     """Clean every file that has landed since the last run with this ``checkpoint``, then stop."""
-    start_lead_files(spark, folder, tables, checkpoint, max_files).awaitTermination()
+    start_lead_files(spark, folder, tables, checkpoint, max_files, max_bytes=max_bytes).awaitTermination()

@@ -67,3 +67,13 @@ def test_restarts_and_repeated_files_change_nothing(spark, tmp_path):
     assert run() == (sorted(KEPT, key=str), REPORT)
     shutil.copytree(landing / "in", landing / "again")  # the same rows under new names are no new leads
     assert run()[0] == sorted(KEPT, key=str)
+
+
+def test_batches_measured_in_bytes(spark, tmp_path):
+    land(tmp_path / "landing", FILES)
+    for max_bytes, batches in ((1, len(FILES)), (1 << 20, 1)):
+        out = tmp_path / f"out{max_bytes}"
+        tables = LeadFileTables(str(out / "leads"), str(out / "report"))
+        clean_landed_files(spark, str(tmp_path / "landing"), tables, str(out / "ckpt"), max_bytes=max_bytes)
+        assert results(spark, tables) == (sorted(KEPT, key=str), REPORT)
+        assert tables.read_report(spark).select("batch_id").distinct().count() == batches

@@ -7,12 +7,13 @@ from the whole table, so scores from different shards compare exactly, and the b
 all shards' best ``k`` are the best of all.
 
 Within a shard, a query first adds up its rare words.  For its common words the index keeps
-the greatest weight per block of documents.  As in WAND, a document is scored in full
-only if what it has plus the block's upper bound could still enter the query's best ``k``,
-whose lowest score carries over from shard to shard.  Nothing is pruned that could rank.
+the greatest weight per block of documents.  As in WAND, a block is scored in full only for
+the queries whose sums plus the block's upper bound could still enter their best ``k``.  These
+queries share one matrix product per block.  The lowest score of a query's best ``k`` carries
+over from shard to shard.  Nothing is pruned that could rank.
 
 Queries lie in the shared work folder and are read batch by batch; no task holds all of them,
-only one threshold each.
+only the best ``k`` of each.
 
 Defined results: words are separated by ASCII white space, A-Z count as a-z, and a query's repeated
 words count once; a null or empty text matches nothing; ties rank by the smaller key; a
@@ -35,8 +36,9 @@ from pyspark.sql import functions as F
 from ..session import work_path
 from .batches import numpy_of
 
-SHARD_DOCS = 8192
+SHARD_DOCS = 4096
 BLOCK_DOCS = 64
+QUERIES = 1024
 COMMON_SHARE = 1 / 32
 K1, B = 1.2, 0.75
 ROUNDING = 1e-9
@@ -56,49 +58,99 @@ class Shard:
         lengths = np.array([len(c) for c in codes])
         self.terms, term = np.unique(np.concatenate(codes), return_inverse=True)
         pair, counts = np.unique(term * len(keys) + np.repeat(np.arange(len(keys)), lengths), return_counts=True)
-        self.docs = pair % len(keys)
+        self.docs = (pair % len(keys)).astype(np.int32)
         norm = K1 * (1 - B + B * lengths / mean_length)
         self.weights = counts * (K1 + 1) / (counts + norm[self.docs])
         self.starts = np.searchsorted(pair, np.arange(len(self.terms) + 1) * len(keys))
-        sizes = np.diff(self.starts)
-        common = np.flatnonzero(sizes > max(COMMON_SHARE * len(keys), 1))
+        common = np.flatnonzero(np.diff(self.starts) > max(COMMON_SHARE * len(keys), 1))
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
         self.blocks = -(-len(keys) // BLOCK_DOCS)
-        self.dense = np.zeros((len(common), self.blocks * BLOCK_DOCS))
+        self.dense = np.zeros((self.blocks, len(common), BLOCK_DOCS), dtype=np.float32)
         for row, t in enumerate(common):
             part = slice(self.starts[t], self.starts[t + 1])
-            self.dense[row, self.docs[part]] = self.weights[part]
-        self.block_max = self.dense.reshape(len(common), self.blocks, BLOCK_DOCS).max(axis=2)
-
-    def best(self, terms: np.ndarray, idf: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(keys, scores)`` of up to ``k`` documents that score at least ``threshold``."""
-        at = np.searchsorted(self.terms, terms)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == terms[known]
-        at, idf = at[known], idf[known]
+            self.dense[self.docs[part] // BLOCK_DOCS, row, self.docs[part] % BLOCK_DOCS] = self.weights[part]
+        self.block_max = self.dense.max(axis=2).T
+        by_doc = np.argsort(self.docs.astype(np.uint16), kind="stable")  # a shard has fewer than 65,536 documents
+        self.doc_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.starts))[by_doc]
+        self.doc_weights = self.weights[by_doc]
+        self.doc_starts = np.append(0, np.cumsum(np.bincount(self.docs, minlength=len(keys))))
+        self.idf = np.zeros(len(self.terms))
+
+    def candidates(self, query: np.ndarray, at: np.ndarray, idf: np.ndarray, k: int, thresholds: np.ndarray) -> list[np.ndarray]:
+        """For each query, the documents that could be among its best ``k`` and reach its threshold.
+
+        ``query``, ``at`` and ``idf`` list the queries' terms, in order of the queries.  Sums are
+        in single precision here, so each comparison leaves room for their rounding.
+        """
+        n = len(thresholds)
+        room = 1 + (np.bincount(query, minlength=n) + 8) * 2.0**-22
         rows = self.row[at]
-        rare = rows < 0
-        first, last = self.starts[at[rare]], self.starts[at[rare] + 1]
-        sizes = last - first
-        places = np.repeat(first - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum()) if len(sizes) else first
-        score = np.bincount(self.docs[places], self.weights[places] * np.repeat(idf[rare], sizes), minlength=self.dense.shape[1])
-        rows, idf = rows[~rare], idf[~rare]
-        bound = (score.reshape(self.blocks, BLOCK_DOCS) + (idf @ self.block_max[rows])[:, None]).ravel()
-        chosen = np.zeros(0, dtype=np.int64)
-        found = np.zeros(0)
-        left = np.flatnonzero(bound[: len(self.keys)] >= max(threshold, 2 * ROUNDING) - ROUNDING)
-        if len(left) > 4 * k:  # the most promising documents first: they raise the threshold for the others
-            top = left[np.argpartition(-bound[left], 4 * k)[: 4 * k]]
-            full = score[top] + idf @ self.dense[np.ix_(rows, top)]
-            threshold = max(threshold, np.partition(full, -k)[-k])
-            left = left[bound[left] >= threshold - ROUNDING]
-        if len(left):
-            full = np.round((score[left] + idf @ self.dense[np.ix_(rows, left)]) / ROUNDING) * ROUNDING
-            order = np.lexsort((self.keys[left], -full))[:k]
-            order = order[full[order] > 0]
-            chosen, found = left[order], full[order]
-        return self.keys[chosen], found
+        weights = np.zeros((n, self.dense.shape[1]), dtype=np.float32)
+        weights[query[rows >= 0], rows[rows >= 0]] = idf[rows >= 0]
+        query, at, idf = query[rows < 0], at[rows < 0], idf[rows < 0]
+        first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+        ends = np.searchsorted(query, np.arange(n + 1))
+        score = np.zeros((n, self.blocks * BLOCK_DOCS), dtype=np.float32)
+        for i in range(n):
+            own = slice(ends[i], ends[i + 1])
+            size = sizes[own]
+            places = np.repeat(first[own] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            score[i] = np.bincount(self.docs[places], self.weights[places] * np.repeat(idf[own], size), minlength=score.shape[1])
+        lowest = np.maximum(thresholds, ROUNDING) - ROUNDING / 2
+        bound = score.reshape(n, self.blocks, BLOCK_DOCS).max(axis=2) + weights @ self.block_max
+        open_blocks = bound * room[:, None] >= lowest[:, None]
+        for block, dense in enumerate(self.dense):
+            asked = np.flatnonzero(open_blocks[:, block])
+            part = slice(block * BLOCK_DOCS, (block + 1) * BLOCK_DOCS)
+            if len(asked) == n:
+                score[:, part] += weights @ dense
+            elif len(asked):
+                score[asked, part] += weights[asked] @ dense
+        lowest = (lowest / room).astype(np.float32)
+        many = np.flatnonzero(np.count_nonzero(score >= lowest[:, None], axis=1) > k)
+        if len(many):
+            lowest[many] = np.maximum(lowest[many], np.partition(score[many], -k, axis=1)[:, -k] / room[many] ** 2)
+        found, doc = np.nonzero(score >= lowest[:, None])
+        return np.split(doc, np.searchsorted(found, np.arange(1, n)))
+
+    def scores(self, docs: np.ndarray, at: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """The exact scores of some documents for one query."""
+        self.idf[at] = idf
+        first, sizes = self.doc_starts[docs], self.doc_starts[docs + 1] - self.doc_starts[docs]
+        places = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        parts = self.doc_weights[places] * self.idf[self.doc_terms[places]]
+        self.idf[at] = 0
+        return np.round(np.bincount(np.repeat(np.arange(len(docs)), sizes), parts, minlength=len(docs)) / ROUNDING) * ROUNDING
+
+
+class Best:
+    """The best ``k`` documents so far for each of some queries."""
+
+    def __init__(self, queries: np.ndarray, k: int):
+        self.queries, self.k = queries, k
+        self.keys = np.zeros((len(queries), k), dtype=np.int64)
+        self.scores = np.zeros((len(queries), k))
+
+    def search(self, shard: Shard, ends: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> None:
+        """Take in the documents of one more shard; query ``i`` has the terms from ``ends[i]`` to ``ends[i + 1]``."""
+        query = np.repeat(np.arange(len(self.queries)), np.diff(ends))
+        at = np.minimum(np.searchsorted(shard.terms, terms), len(shard.terms) - 1)
+        known = shard.terms[at] == terms
+        query, at, idf = query[known], at[known], idf[known]
+        ends = np.searchsorted(query, np.arange(len(self.queries) + 1))
+        for i, docs in enumerate(shard.candidates(query, at, idf, self.k, self.scores[:, -1])):
+            if len(docs):
+                own = slice(ends[i], ends[i + 1])
+                keys = np.append(self.keys[i], shard.keys[docs])
+                scores = np.append(self.scores[i], shard.scores(docs, at[own], idf[own]))
+                order = np.lexsort((keys, -scores))[: self.k]
+                self.keys[i], self.scores[i] = keys[order], scores[order]
+
+    def rows(self) -> pa.RecordBatch:
+        query, place = np.nonzero(self.scores)
+        columns = [self.queries[query], self.keys[query, place], self.scores[query, place]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query", "key", "score"])
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
@@ -146,33 +198,23 @@ def search(
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         stored = pyarrow.dataset.dataset(root, filesystem=store, format="parquet")
-        thresholds: dict[int, np.ndarray] = {}
+        best: dict[int, Best] = {}
         for keys, codes in _shards(batches):
             if not any(map(len, codes)):
                 continue
             shard = Shard(keys, codes, mean_length)
-            for number, part in enumerate(stored.to_batches(batch_size=1024, use_threads=False)):
-                ids = numpy_of(part["query"])
-                lowest = thresholds.setdefault(number, np.zeros(len(ids)))
+            for number, part in enumerate(stored.to_batches(batch_size=QUERIES, use_threads=False)):
+                if number not in best:
+                    best[number] = Best(numpy_of(part["query"]), k)
                 ends = numpy_of(part["term"].offsets)
-                terms, idfs = numpy_of(part["term"].values), numpy_of(part["idf"].values)
-                found = []
-                for i in range(len(ids)):
-                    own = slice(ends[i], ends[i + 1])
-                    best, scores = shard.best(terms[own], idfs[own], k, lowest[i])
-                    if len(best) == k:
-                        lowest[i] = max(lowest[i], scores[-1])
-                    found.append((best, scores))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(ids, [len(b) for b, _ in found])),
-                        pa.array(np.concatenate([b for b, _ in found])),
-                        pa.array(np.concatenate([s for _, s in found])),
-                    ],
-                    names=["query", "key", "score"],
-                )
-
-    found = texts.mapInArrow(answer, "query long, key long, score double")
+                terms, idfs = numpy_of(part["term"].flatten()), numpy_of(part["idf"].flatten())
+                best[number].search(shard, ends - ends[0], terms, idfs)
+            del shard, codes  # before the next ones are read
+        for found in best.values():
+            yield found.rows()
+
+    # Each task returns its own best for every query, so there are as many tasks as cores, however many documents.
+    found = texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(answer, "query long, key long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select(F.col("query").alias(query_key), "rank", F.col("key").alias(key), "score")

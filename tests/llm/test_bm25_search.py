@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.llm import bm25_search as bm
@@ -41,3 +42,18 @@ def test_no_rows(spark):
     empty = documents(spark, [])
     queries = empty.select(F.col("doc_id").alias("query_id"), "text")
     assert bm.search(empty, queries).count() == 0
+
+
+def test_a_task_returns_only_the_best_of_all_its_shards():
+    rows = [(i, prose(i % 70, 30 + i % 9), None, None) for i in range(400)]
+    codes = [bm.term_codes(r[1]) for r in rows]
+    terms = [np.unique(codes[i]) for i in (0, 7)]
+    held = Counter(t for c in codes for t in set(c.tolist()))
+    idf = [np.array([math.log1p((400 - held[t] + 0.5) / (held[t] + 0.5)) for t in own.tolist()]) for own in terms]
+    best = bm.Best(np.array([0, 7]), 5)
+    for at in range(0, 400, 80):
+        shard = bm.Shard(np.arange(at, at + 80), codes[at : at + 80], sum(map(len, codes)) / 400)
+        best.search(shard, np.array([0, len(terms[0]), len(terms[0]) + len(terms[1])]), np.concatenate(terms), np.concatenate(idf))
+    want = {(q, key) for q, found in plain_search(rows, [(0, rows[0][1]), (7, rows[7][1])], 5) for _, key in found}
+    got = best.rows().to_pydict()
+    assert len(got["query"]) == 10 and set(zip(got["query"], got["key"], strict=True)) == want

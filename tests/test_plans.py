@@ -1,6 +1,7 @@
 """Plan shape: no Python evaluation, pruned scans, pushed filters, no single-task windows."""
 
 import inspect
+import re
 
 import pytest
 
@@ -41,3 +42,9 @@ def test_dedup_uses_aggregation_not_key_windows(spark, sf0001):
 def test_top_k_windows_are_limited_before_the_shuffle(spark, sf0001):
     plan = plan_text(jobs.top_products_per_category(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_are_summed_before_they_meet_their_orders(spark, sf0001):
+    plan = plan_text(jobs.category_revenue_trend(spark, sf0001), "simple")
+    join = re.search(r"Join \[order_id#\d+L?\], \[order_id#\d+L?\]", plan)
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L?, category#\d+\]", plan[join.end() :])

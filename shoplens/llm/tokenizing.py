@@ -12,16 +12,15 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
+from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 350_000
 BYTE_LEVEL_SPACE = "\u0120"  # how byte-level vocabularies write a space
 LATIN_END = "\u0250"
-OTHER_SPACE = re.compile(r"[^\S \n]")
+ENDING_MARKS = ".,;:!?*#$%&"
 END_ID = 0
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -60,6 +59,22 @@ def _space_rule(spec: dict) -> str | None:
     return None
 
 
+class IrregularSpace(Exception):
+    """A space beside other white space, where the tokenizer may cut elsewhere."""
+
+
+class KnownWords(dict[str, bytes]):
+    """The ids of words; a missing word's are found on its first use."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes whole texts to arrays of 32-bit ids in their little-endian bytes."""
 
@@ -67,118 +82,63 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer_model = self.tokenizer.model
+        self.model = self.tokenizer.model
         self.rule = _space_rule(spec)
-        self.prefix = " " if self.rule == "joined" else ""
-        self.mark = "\n" if self.rule == "joined" else "7"
-        mark_ids = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
-        self.mark_id = mark_ids[0]
-        if len(mark_ids) != 1:
-            self.rule = None
+        special = "".join(t["content"] for t in spec["added_tokens"])
+        self.marks = "".join(m for m in ENDING_MARKS if m not in special)
+        if self.rule:
+            latin = [c for c in map(chr, range(0x80, ord(LATIN_END))) if c.isalpha()]
+            self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in latin}
         self.cached_words = cached_words
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # the generation before, from which pieces in use move over
+        self.words, self.pieces = KnownWords(self._learn), KnownWords(self.whole)
+        self.older: dict[str, bytes] = {}  # the generation before, from which words in use move over
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if self.rule is None:
             return self.whole(text)
-        first = b""
-        if self.rule == "joined":
-            if "\n" in text:
-                if " \n" in text or "\n\n" in text or "\n " in text:
-                    return self.whole(text)
-            # A line's first word keeps its line break, and has no space.
-            head, space, rest = text.replace("\n", " \n").partition(" ")
-            if not space or not head or head[-1].isspace():
-                return self.whole(text)
-            first = self.pieces.get(head)
-            if first is None:
-                first = self.pieces[head] = self.whole(head)
-            words = rest.split(" ")
-        else:
-            words = text.replace("\n", " ").split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            new = {w for w, ids in zip(words, found, strict=True) if ids is None}
-            if self.rule == "joined" and self._irregular(new):
-                return self.whole(text)
-            if len(self.words) + len(new) > self.cached_words:
-                self.words.clear()
-                new = set(words)
-            self._learn(new)
-            found = [self.words[w] for w in words]
-        return first + b"".join(found)
+        if len(self.words) > self.cached_words:
+            self.older, self.words = self.words, KnownWords(self._learn)
+        if len(self.pieces) > self.cached_words:
+            self.pieces.clear()
+        if self.rule == "dropped":
+            return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        if " \n" in text or "\n\n" in text or "\n " in text:
+            return self.whole(text)
+        # A line's first word keeps its line break, and has no space.
+        head, space, rest = text.replace("\n", " \n").partition(" ")
+        if not space or not head or head[-1].isspace():
+            return self.whole(text)
+        try:
+            return self.pieces[head] + b"".join(map(self.words.__getitem__, rest.split(" ")))
+        except IrregularSpace:
+            return self.whole(text)
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word after a space, or after the line break that it starts with."""
+        if word in self.older:
+            return self.older[word]
+        core = word.rstrip(self.marks)
+        if core != word and core[-1:] < LATIN_END and core[-1:].lower().isalpha():  # some letters turn into two characters
+            return self.words[core] + self.pieces[word[len(core) :]]
+        if self.rule == "dropped":
+            letters = word.lower()
+            return self._merged(letters) if self._latin(letters) else self.whole(word)
+        if self._latin(word):
+            return self._merged(word, BYTE_LEVEL_SPACE)
+        line = word.removeprefix("\n")
+        if not line or line[0].isspace() or line[-1].isspace():
+            raise IrregularSpace
+        if line == word:
+            return self.whole(f" {word}")
+        return self.pieces["\n"] + (self._merged(line) if self._latin(line) else self.whole(line))
 
     @staticmethod
-    def _irregular(words: set[str]) -> bool:
-        """Whether a space before or after one of the words touches other white space."""
-        if "" in words or "\n" in words:
-            return True
-        return bool(OTHER_SPACE.search(" ".join(words))) and any(w[-1].isspace() or w.lstrip("\n")[0].isspace() for w in words)
-
-    def _cut(self, word: str) -> list[str]:
-        """Parts of a word that the tokenizer never merges across: a line break, and a comma or full stop after a letter."""
-        parts = []
-        if word[:1] == "\n":
-            parts, line = ["\n"], word[1:]
-        else:
-            line = self.prefix + word
-        core = line.rstrip(".,")
-        if core and core != line and core[-1] < LATIN_END and core[-1].isalpha():
-            return [*parts, core, line[len(core) :]]
-        return [*parts, line]
-
-    def _plain(self, word: str) -> bytes:
-        """The ids of an ASCII word after a space: a single word for the tokenizer, so its letters merge right away."""
-        piece = f" {word}" if self.rule == "joined" else word.lower()
-        ids = self.pieces.get(piece) or self.older.get(piece)
-        if ids is None:
-            found = self.tokenizer_model.tokenize(BYTE_LEVEL_SPACE + word if self.rule == "joined" else piece)
-            ids = array("I", [t.id for t in found]).tobytes()
-        self.pieces[piece] = ids
-        return ids
+    def _latin(word: str) -> bool:
+        return word.isalpha() and (word.isascii() or max(word) < LATIN_END)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.pieces) > self.cached_words:
-            self.older, self.pieces = self.pieces, {}
-        cut = {}
-        for word in words:
-            if word.isascii():
-                core = word.rstrip(".,")
-                if core.isalpha():
-                    tail = word[len(core) :]
-                    if not tail:
-                        self.words[word] = self._plain(core)
-                        continue
-                    if tail in self.pieces:
-                        self.words[word] = self._plain(core) + self.pieces[tail]
-                        continue
-            cut[word] = self._cut(word)
-        new = {p for parts in cut.values() for p in parts if p not in self.pieces}
-        plain = []
-        for piece in new:
-            if piece in self.older:
-                self.pieces[piece] = self.older[piece]
-            elif self.mark in piece:
-                self.pieces[piece] = self.whole(piece)
-            else:
-                plain.append(piece)
-        if plain:
-            self._encode_joined(plain)
-        for word, parts in cut.items():
-            self.words[word] = b"".join([self.pieces[p] for p in parts])
-
-    def _encode_joined(self, pieces: list[str]) -> None:
-        """Encode many pieces in one go, with a mark between them that always becomes one known token."""
-        joined = (self.mark if self.rule == "joined" else f" {self.mark} ").join(pieces)
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
-        flat = ids.tobytes()
-        at = 0
-        for piece, end in zip(pieces, ends, strict=True):
-            self.pieces[piece] = flat[4 * at : 4 * end]
-            at = end + 1
+    def _merged(self, letters: str, space: str = "") -> bytes:
+        """The ids of letters that are a single word for the tokenizer, so they merge right away."""
+        return array("I", [t.id for t in self.model.tokenize(space + letters.translate(self.letters))]).tobytes()

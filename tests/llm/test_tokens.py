@@ -34,6 +34,28 @@ def test_word_by_word_equals_whole_texts(name):
         assert encoder.encode(text) == encoder.whole(text), text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_latin_letter_and_mark_equals_whole_texts(name):
+    encoder = WordEncoder(tokenizer_json(None, name))
+    for letter in filter(str.isalpha, map(chr, range(0x41, 0x260))):
+        for text in (f"a {letter} b{letter}c!!\n{letter}d. {letter}?*", f"{letter} {letter}.e {letter}'s, {letter}. x"):
+            assert encoder.encode(text) == encoder.whole(text), text
+
+
+def test_a_known_word_is_not_encoded_again_before_marks(monkeypatch):
+    encoder = WordEncoder(tokenizer_json(None, "byte_bpe_50k.json"))
+    encoder.encode("the ma\u00f1ana tom! a*** b### c.")
+    asked = []
+
+    class Asked:
+        def __getattr__(self, name):
+            asked.append(name)
+            raise AssertionError(name)
+
+    monkeypatch.setattr(encoder, "tokenizer", Asked())
+    assert len(encoder.encode("the ma\u00f1ana! tom*** ma\u00f1ana###")) and not asked
+
+
 def test_plan_needs_as_few_sequences_as_packing_one_by_one():
     rng = random.Random(2)
     for _ in range(200):

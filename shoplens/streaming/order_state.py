@@ -25,7 +25,7 @@ overwrite), so replaying a batch after a crash rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,25 +96,23 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
-def stored_versions(spark: SparkSession, state_path: str, before_batch: int | None = None) -> tuple[DataFrame, int, int]:
-    """The rows that count at the start of ``before_batch``: the last full batch and all that came after it.
+def stored_versions(spark: SparkSession, state_path: str, start: int) -> DataFrame:
+    """The rows stored since batch ``start``; an order may have several, and :func:`reduce_versions` leaves its latest state."""
+    return read_table(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") >= start)
 
-    An order may have several rows; :func:`reduce_versions` leaves its latest state.  Also returns how many of
-    the rows are in the full batch and how many came after it, which takes only the files' footers.
-    """
-    state = read_table(spark, state_path, STATE_SCHEMA)
-    if before_batch is not None:
-        state = state.where(F.col("batch_id") < before_batch)
-    sizes = {(r["batch_id"], r["full"]): r["count"] for r in state.groupBy("batch_id", "full").count().collect()}
-    start = max((batch_id for batch_id, full in sizes if full), default=0)
-    full_rows = sizes.get((start, True), 0)
-    later_rows = sum(rows for (batch_id, _), rows in sizes.items() if batch_id > start)
-    return state.where(F.col("batch_id") >= start), full_rows, later_rows
+
+def last_full_batch(spark: SparkSession, state_path: str) -> int:
+    """The last batch that stored all orders, told by the names of the table's folders without opening its files."""
+    context = spark.sparkContext
+    full = context._jvm.org.apache.hadoop.fs.Path(f"{state_path}/batch_id=*/full=true")
+    folders = full.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(full) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in folders), default=0)
 
 
 def read_current_orders(spark: SparkSession, state_path: str) -> DataFrame:
     """The current-orders table: latest version of every order and its number of versions."""
-    return reduce_versions(stored_versions(spark, state_path)[0].drop("day")).select(
+    stored = stored_versions(spark, state_path, last_full_batch(spark, state_path))
+    return reduce_versions(stored.drop("day")).select(
         "order_id", *_FEED_COLUMNS, F.size("statuses").cast("long").alias("versions")
     )
 
@@ -141,40 +139,63 @@ class OrderStateWriter:
     def __init__(self, state_path: str, daily_path: str | None = None):
         self.state_path = state_path
         self.daily_path = daily_path
-        self.written: dict[int, bool] = {}  # batches that this writer stored, and whether in full
+        self.sizes: dict[tuple[int, bool], int] | None = None  # rows of each stored batch, by its id and whether it is full
+        self.written: set[int] = set()  # batches that this writer stored
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reduced = reduce_versions(batch).persist()
+        reduced = reduce_versions(batch).drop("day").persist()
         try:
-            stored, full_rows, later_rows = stored_versions(spark, self.state_path, batch_id)
+            # Counted first: it decides what to read, and a batch known to be small is broadcast to the stored rows.
+            changes = reduced.count()
+            start, full_rows, later_rows = self._stored_rows(spark, batch_id)
+            full = later_rows + changes > full_rows
+            stored = stored_versions(spark, self.state_path, start).where(F.col("batch_id") < batch_id)
             stored = stored.drop("day", "full", "batch_id")
-            touched = reduced.select("order_id")
-            old = reduce_versions(stored.join(touched, "order_id", "left_semi")).drop("day").persist()
-            changed = reduce_versions(old.unionByName(reduced.drop("day"))).persist()
+            touched = stored.join(reduced.select("order_id"), "order_id", "left_semi")
+            if self.daily_path is None:
+                self._store(reduce_versions((stored if full else touched).unionByName(reduced)), full, batch_id, start)
+                return
+            old = reduce_versions(touched).drop("day").persist()
+            changed = reduce_versions(old.unionByName(reduced)).persist()
             try:
-                if self.daily_path is not None:
-                    self._write_deltas(old, changed, batch_id)
-                full = later_rows + changed.count() > full_rows
+                self._write_deltas(old, changed, batch_id)
                 new = changed
                 if full:
-                    new = changed.unionByName(reduce_versions(stored.join(touched, "order_id", "left_anti")))
-                self._store(new, full, batch_id)
+                    untouched = stored.join(reduced.select("order_id"), "order_id", "left_anti")
+                    new = changed.unionByName(reduce_versions(untouched))
+                self._store(new, full, batch_id, start)
             finally:
                 changed.unpersist()
                 old.unpersist()
         finally:
             reduced.unpersist()
 
-    def _store(self, orders: DataFrame, full: bool, batch_id: int) -> None:
-        stored = orders.withColumns({"full": F.lit(full), "batch_id": F.lit(batch_id).cast("long")})
+    def _stored_rows(self, spark: SparkSession, batch_id: int) -> tuple[int, int, int]:
+        """The last full batch before ``batch_id``, its rows, and how many rows came after it.
+
+        Only a writer's first batch counts what is stored, which takes the files' footers.
+        """
+        if self.sizes is None:
+            counts = read_table(spark, self.state_path, STATE_SCHEMA).groupBy("batch_id", "full").count()
+            self.sizes = {(r["batch_id"], r["full"]): r["count"] for r in counts.collect()}
+        earlier = {key: rows for key, rows in self.sizes.items() if key[0] < batch_id}
+        start = max((stored_id for stored_id, full in earlier if full), default=0)
+        later_rows = sum(rows for (stored_id, _), rows in earlier.items() if stored_id > start)
+        return start, earlier.get((start, True), 0), later_rows
+
+    def _store(self, orders: DataFrame, full: bool, batch_id: int, start: int) -> None:
+        size = Observation()
+        stored = orders.observe(size, F.count(F.lit(1)).alias("rows"))
+        stored = stored.withColumns({"full": F.lit(full), "batch_id": F.lit(batch_id).cast("long")})
         _overwrite_partitions(stored, self.state_path, ["batch_id", "full"])
-        self.written[batch_id] = full
-        done = sorted(b for b, is_full in self.written.items() if is_full and b < batch_id)
-        if full and done:
-            for old in [b for b in self.written if b < done[-1]]:
+        self.sizes[batch_id, full] = size.get["rows"]
+        self.written.add(batch_id)
+        if full:
+            self.sizes = {key: rows for key, rows in self.sizes.items() if key[0] >= start}
+            for old in [b for b in self.written if b < start]:
                 delete_folder(orders.sparkSession, f"{self.state_path}/batch_id={old}")
-                del self.written[old]
+                self.written.remove(old)
 
     def _write_deltas(self, old: DataFrame, merged: DataFrame, batch_id: int) -> None:
         before = old.withColumn("day", iso_date("order_date"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.orders import current_orders
 from shoplens.plans.leads import clean_leads
 from shoplens.sources.tables import SCHEMAS
+from shoplens.streaming import order_state
 from shoplens.streaming.leads_ingest import LeadTables, run_leads_ingest
 from shoplens.streaming.order_state import (
     OrderStateWriter,
@@ -19,6 +20,7 @@ from shoplens.streaming.order_state import (
     reduce_versions,
     run_order_state,
 )
+from tests.conftest import plan_text
 
 T = dt.datetime(2024, 6, 1, 8, 0, 0)
 
@@ -99,6 +101,37 @@ def test_batches_write_in_proportion_to_their_rows(spark, tmp_path):
     assert {r.order_id: r.status for r in read_current_orders(spark, state).collect()} == latest
 
 
+def test_a_full_copy_reads_the_stored_orders_once(spark, tmp_path, monkeypatch):
+    scans = []
+    write = order_state._overwrite_partitions
+
+    def noted(df, path, cols):
+        scans.append(plan_text(df, "simple").count("FileScan parquet"))
+        write(df, path, cols)
+
+    monkeypatch.setattr(order_state, "_overwrite_partitions", noted)
+    state = str(tmp_path / "state")
+    writer = OrderStateWriter(state)
+    writer(spark.createDataFrame(BATCH_A, SCHEMAS["order_feed"]), 0)
+    writer(spark.createDataFrame(BATCH_B, SCHEMAS["order_feed"]), 1)
+    assert os.listdir(f"{state}/batch_id=1") == ["full=true"]
+    assert scans == [0, 1]
+
+
+def test_odd_batches_of_the_order_feed(spark, tmp_path):
+    # Made-up rows: an empty batch, repeated rows, a row without values, and orders without an id, which match no other batch.
+    state, daily = str(tmp_path / "state"), str(tmp_path / "daily")
+    nameless = [order(None, "placed", 1), order(None, "placed", 2, total=30.0)]
+    bare = (7, None, None, None, None, None, None)
+    batches = [[], [order(1, "placed", 0)] * 2 + nameless[:1], [], [order(1, "placed", 0), bare, bare], nameless[1:]]
+    for batch_id, rows in enumerate(batches):
+        writer = OrderStateWriter(state, daily) if batch_id in (0, 3) else writer
+        writer(spark.createDataFrame(rows, SCHEMAS["order_feed"]), batch_id)
+    got = {r.order_id: (r.status, r.total_amount, r.versions) for r in read_current_orders(spark, state).collect()}
+    assert got == {1: ("placed", 100.0, 1), 7: (None, None, 1), None: ("placed", 30.0, 1)}
+    assert [tuple(r)[1:] for r in read_daily_revenue(spark, daily).collect()] == [(3, 3, 230.0)]
+
+
 def test_daily_revenue_moves_with_status(spark):
     rows = spark.createDataFrame(BATCH_A + BATCH_B, SCHEMAS["order_feed"])
     got = {str(r.day): r.net_revenue for r in daily_from_orders(reduce_versions(rows)).collect()}

@@ -25,7 +25,8 @@ overwrite), so replaying a batch after a crash rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +44,14 @@ DELTA_SCHEMA = "day DATE, orders BIGINT, net_orders BIGINT, net_revenue DECIMAL(
 _FEED_COLUMNS = ["customer_id", "order_date", "total_amount", "status", "traffic_source", "updated_at"]
 
 
+def _version() -> Column:
+    return F.struct(version_key().alias("k"), *[F.col(c) for c in _FEED_COLUMNS])
+
+
+def _union(statuses: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(statuses)))
+
+
 def reduce_versions(rows: DataFrame) -> DataFrame:
     """One row per order: the greatest version among ``rows`` and the union of their statuses.
 
@@ -50,15 +59,35 @@ def reduce_versions(rows: DataFrame) -> DataFrame:
     batch by batch gives the same answer as one pass.
     """
     statuses = F.col("statuses") if "statuses" in rows.columns else F.array(F.col("status"))
-    packed = F.struct(version_key().alias("k"), *[F.col(c) for c in _FEED_COLUMNS])
     return (
         rows.groupBy("order_id")
-        .agg(F.max(packed).alias("v"), F.array_distinct(F.flatten(F.collect_list(statuses))).alias("statuses"))
+        .agg(F.max(_version()).alias("v"), _union(statuses).alias("statuses"))
         .select("order_id", *[F.col(f"v.{c}").alias(c) for c in _FEED_COLUMNS], "statuses")
         .withColumn("day", iso_date("order_date"))
     )
 
 
+def merge_batch(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The orders of both as :func:`reduce_versions` leaves them, and what ``arrived`` changes.
+
+    ``arrived`` tells whether a row of the batch names the order, and ``before`` holds its latest version among the
+    stored rows, NULL if it is new.  Orders without an id match none of another batch.
+    """
+    rows = stored.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+    apart = F.when(F.col("order_id").isNull(), F.col("arrived"))
+    return (
+        rows.groupBy("order_id", apart.alias("apart"))
+        .agg(
+            F.max(_version()).alias("v"),
+            _union(F.col("statuses")).alias("statuses"),
+            F.max("arrived").alias("arrived"),
+            F.max(F.when(~F.col("arrived"), _version())).alias("before"),
+        )
+        .select("order_id", *[F.col(f"v.{c}").alias(c) for c in _FEED_COLUMNS], "statuses", "arrived", "before")
+        .withColumn("day", iso_date("order_date"))
+    )
+
+
 def contributions(orders: DataFrame, sign: int) -> DataFrame:
     """Each dated order's part in its day's figures, times ``sign``."""
     kept = ~F.col("status").isin(LOST_STATUSES) & F.col("total_amount").isNotNull()
@@ -152,22 +181,20 @@ class OrderStateWriter:
             full = later_rows + changes > full_rows
             stored = stored_versions(spark, self.state_path, start).where(F.col("batch_id") < batch_id)
             stored = stored.drop("day", "full", "batch_id")
-            touched = stored.join(reduced.select("order_id"), "order_id", "left_semi")
-            if self.daily_path is None:
-                self._store(reduce_versions((stored if full else touched).unionByName(reduced)), full, batch_id, start)
-                return
-            old = reduce_versions(touched).drop("day").persist()
-            changed = reduce_versions(old.unionByName(reduced)).persist()
+            if full:
+                stored = stored.repartition("order_id")  # dealt out like the batch, whose rows then needn't move again
+            else:
+                stored = stored.join(reduced.select("order_id"), "order_id", "left_semi")
+            merged = merge_batch(stored, reduced)
             try:
-                self._write_deltas(old, changed, batch_id)
-                new = changed
-                if full:
-                    untouched = stored.join(reduced.select("order_id"), "order_id", "left_anti")
-                    new = changed.unionByName(reduce_versions(untouched))
-                self._store(new, full, batch_id, start)
+                if self.daily_path is not None:
+                    # On disk, as a full copy can be far larger than the batch.  Counting fills it, since the deltas read it
+                    # twice at once; they come first, since writing to the state makes Spark drop what was read from it.
+                    merged.persist(StorageLevel.DISK_ONLY).count()
+                    self._write_deltas(merged.where("arrived"), batch_id)
+                self._store(merged.drop("arrived", "before"), full, batch_id, start)
             finally:
-                changed.unpersist()
-                old.unpersist()
+                merged.unpersist()
         finally:
             reduced.unpersist()
 
@@ -197,10 +224,10 @@ class OrderStateWriter:
                 delete_folder(orders.sparkSession, f"{self.state_path}/batch_id={old}")
                 self.written.remove(old)
 
-    def _write_deltas(self, old: DataFrame, merged: DataFrame, batch_id: int) -> None:
-        before = old.withColumn("day", iso_date("order_date"))
+    def _write_deltas(self, changed: DataFrame, batch_id: int) -> None:
+        before = changed.where(F.col("before").isNotNull()).select("before.*").withColumn("day", iso_date("order_date"))
         deltas = (
-            contributions(merged, 1)
+            contributions(changed, 1)
             .unionByName(contributions(before, -1))
             .groupBy("day")
             .agg(F.sum("orders").alias("orders"), F.sum("net_orders").alias("net_orders"),

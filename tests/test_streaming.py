@@ -5,6 +5,7 @@ import os
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.orders import current_orders
@@ -101,19 +102,22 @@ def test_batches_write_in_proportion_to_their_rows(spark, tmp_path):
     assert {r.order_id: r.status for r in read_current_orders(spark, state).collect()} == latest
 
 
-def test_a_full_copy_reads_the_stored_orders_once(spark, tmp_path, monkeypatch):
-    scans = []
+@pytest.mark.parametrize("with_daily", [False, True])
+def test_a_full_copy_reads_the_stored_orders_once(spark, tmp_path, monkeypatch, with_daily):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream; adaptive plans are printed twice
+    state, scans = str(tmp_path / "state"), []
     write = order_state._overwrite_partitions
 
     def noted(df, path, cols):
-        scans.append(plan_text(df, "simple").count("FileScan parquet"))
+        if path == state:
+            scans.append(plan_text(df, "simple").count("FileScan parquet"))
         write(df, path, cols)
 
     monkeypatch.setattr(order_state, "_overwrite_partitions", noted)
-    state = str(tmp_path / "state")
-    writer = OrderStateWriter(state)
-    writer(spark.createDataFrame(BATCH_A, SCHEMAS["order_feed"]), 0)
-    writer(spark.createDataFrame(BATCH_B, SCHEMAS["order_feed"]), 1)
+    writer = OrderStateWriter(state, str(tmp_path / "daily") if with_daily else None)
+    writer(session.createDataFrame(BATCH_A, SCHEMAS["order_feed"]), 0)
+    writer(session.createDataFrame(BATCH_B, SCHEMAS["order_feed"]), 1)
     assert os.listdir(f"{state}/batch_id=1") == ["full=true"]
     assert scans == [0, 1]
 

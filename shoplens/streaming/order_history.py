Status history: find each state's end with one shuffle

Symptom: order_status_history shuffled all rows three times: once to store them without repeats, and twice to work out when each state was valid.
Evidence: over the large input it wrote 212 MB of shuffle, 144 MB of it while reading the intervals, for 0.03 GB of input.
Fix: one window per order finds the next change and keeps the last status of each moment, so rows are no longer grouped by moment first. Nothing is broadcast.
Effect: at 1 GB of input CPU 362 -> 318 s, shuffle 2.16 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1250 -> 1039 s, shuffle 13.11 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 341 -> 262 s, shuffle 2.14 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -26,10 +26,13 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     Rows of one order and moment count once, with the status that comes last in an order's life.  An order has a handful of
     changes, so its window is small.
     """
-    latest = F.max_by(F.struct(*STATE_COLUMNS), status_rank()).alias("state")
-    moments = changes.groupBy("order_id", F.col("updated_at").alias("valid_from")).agg(latest)
-    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
-    return moments.select("order_id", "valid_from", following.alias("valid_to"), "state.*")
+    life = Window.partitionBy("order_id").orderBy("updated_at", status_rank())
+    rows = changes.withColumns({
+        "valid_to": F.lead("updated_at").over(life),
+        "last": F.lead(F.lit(False), 1, True).over(life),  # the next time can also be NULL because its row has none
+    })
+    last_of_moment = F.col("last") | ~F.col("valid_to").eqNullSafe(F.col("updated_at"))
+    return rows.where(last_of_moment).select("order_id", F.col("updated_at").alias("valid_from"), "valid_to", *STATE_COLUMNS)
 
 
 class OrderHistory:
